@@ -14,30 +14,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kvtally.functions.text import count_line, factorial_line
 from kvtally.operators import family as fam
-from kvtally.operators import sketches, values, writes
+from kvtally.operators import sketches, values
 from kvtally.sources import tables as src
 
 # Exact factorials in DuckDB, whose integer types overflow at 34!: fact(n, v)
 # holds v = n! as a BIGNUM, each step summing n + 1 copies of the previous
 # value, up to the largest value of the number table or the family.
-FACTORIALS_SQL = """
+def factorials_sql(values_sql: str) -> str:
+    """``WITH RECURSIVE`` prefix defining ``facts(num_val, factorial)`` for
+    0 .. the largest value that ``values_sql`` (one column ``num_val``) returns."""
+    return f"""
 WITH RECURSIVE fact(n, v) AS (
   SELECT 0::BIGINT, 1::BIGNUM
   UNION ALL
   SELECT n + 1, (SELECT sum(x) FROM unnest(list_transform(range(n + 1), lambda i: v)) t(x))
   FROM fact
-  WHERE n < (SELECT greatest(max(num_val), 1) FROM
-             (SELECT num_val FROM big_numbers UNION ALL SELECT num_val FROM num_arrays))),
+  WHERE n < (SELECT greatest(max(num_val), 1) FROM ({values_sql}))),
 facts AS (SELECT n AS num_val, v::VARCHAR AS factorial FROM fact)
 """
 
+
+FACTORIALS_SQL = factorials_sql(
+    "SELECT num_val FROM big_numbers UNION ALL SELECT num_val FROM num_arrays")
+
 FACTORIAL_OF_SQL = """
 CASE WHEN {n} IS NULL THEN NULL WHEN {n} <= 1 THEN '1'
      ELSE (SELECT factorial FROM facts f WHERE f.num_val = {n}) END
 """
 
 
-def _fact(n: str) -> str:
+def fact_of(n: str) -> str:
+    """SQL for the factorial digits of the integer expression ``n``, given ``facts``."""
     return FACTORIAL_OF_SQL.format(n=n).strip()
 
 
@@ -72,7 +79,7 @@ def value_counts_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FACTORIAL_TABLE_SQL = FACTORIALS_SQL + f"""
-SELECT num_val, {_fact('d.num_val')} AS factorial
+SELECT num_val, {fact_of('d.num_val')} AS factorial
 FROM (SELECT DISTINCT num_val FROM big_numbers) d
 """
 
@@ -82,7 +89,7 @@ def factorial_table_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 JOIN_ON_KEY_SQL = FACTORIALS_SQL + f"""
-SELECT d.num_val::VARCHAR AS num_str, d.num_val, {_fact('d.num_val')} AS factorial
+SELECT d.num_val::VARCHAR AS num_str, d.num_val, {fact_of('d.num_val')} AS factorial
 FROM (SELECT DISTINCT num_val FROM big_numbers WHERE num_val IS NOT NULL) d
 """
 
@@ -92,7 +99,7 @@ def join_on_key_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WITH_FACTORIAL_SQL = FACTORIALS_SQL + f"""
-SELECT b.num_key, b.num_val, {_fact('b.num_val')} AS factorial
+SELECT b.num_key, b.num_val, {fact_of('b.num_val')} AS factorial
 FROM big_numbers b
 """
 
@@ -113,7 +120,7 @@ def value_counts_per_table_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FACTORIAL_TABLE_PER_TABLE_SQL = FACTORIALS_SQL + f"""
-SELECT d.table_id, d.num_val, {_fact('d.num_val')} AS factorial
+SELECT d.table_id, d.num_val, {fact_of('d.num_val')} AS factorial
 FROM (SELECT DISTINCT table_id, num_val FROM num_arrays) d
 """
 
@@ -171,7 +178,7 @@ def table_profile_query(spark: SparkSession, folder: str) -> DataFrame:
 FORMAT_TUPLES_SQL = FACTORIALS_SQL + f"""
 SELECT '(' || coalesce(num_val::VARCHAR, 'null') || ',(' || coalesce(num_val::VARCHAR, 'null')
        || ',' || coalesce(factorial, 'null') || '))' AS line
-FROM (SELECT d.num_val, {_fact('d.num_val')} AS factorial
+FROM (SELECT d.num_val, {fact_of('d.num_val')} AS factorial
       FROM (SELECT DISTINCT num_val FROM big_numbers) d)
 UNION ALL
 SELECT '(' || coalesce(num_val::VARCHAR, 'null') || ',' || count(*)::VARCHAR || ')'
@@ -199,57 +206,3 @@ def approx_distinct_values_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_value_counts_per_table_query(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_value_counts_per_table(src.family_tables(spark, folder))
-
-
-# --- the write log ----------------------------------------------------------
-
-# Trimmed, case-blind table names matched to the catalog, as a DuckDB view.
-RESOLVED_WRITES_SQL = """
-WITH resolved AS (
-  SELECT w.*, c.table_id,
-         CASE WHEN w.num_key IS NULL THEN 'no_key'
-              WHEN c.table_id IS NULL THEN 'unknown_table' END AS reason
-  FROM num_writes w LEFT JOIN num_tables c ON lower(trim(w.table_name)) = lower(c.table_name))
-"""
-
-VALIDATE_WRITES_SQL = RESOLVED_WRITES_SQL + """
-SELECT DISTINCT write_id, table_name, reason FROM resolved WHERE reason IS NOT NULL
-"""
-
-
-def validate_writes_query(spark: SparkSession, folder: str) -> DataFrame:
-    return writes.validate_writes(src.write_log(spark, folder), src.catalog(spark, folder))
-
-
-LOAD_KEYED_SQL = RESOLVED_WRITES_SQL + """,
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY table_id, num_key
-                               ORDER BY written_at DESC, write_id DESC) AS rk
-  FROM resolved WHERE reason IS NULL)
-SELECT table_id, num_key, num_val, written_at FROM ranked WHERE rk = 1
-"""
-
-
-def load_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
-    return writes.load_keyed(src.write_log(spark, folder), src.catalog(spark, folder))
-
-
-UPSERT_WRITES_SQL = RESOLVED_WRITES_SQL + """,
-winners AS (
-  SELECT table_id, num_key, num_val FROM (
-    SELECT *, row_number() OVER (PARTITION BY table_id, num_key
-                                 ORDER BY written_at DESC, write_id DESC) AS rk
-    FROM resolved WHERE reason IS NULL) WHERE rk = 1),
-stored AS (SELECT 0 AS table_id, num_key, num_val FROM big_numbers
-           UNION ALL SELECT table_id, num_key, num_val FROM num_arrays)
-SELECT table_id, num_key, num_val FROM winners
-UNION ALL
-SELECT s.table_id, s.num_key, s.num_val FROM stored s
-WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.table_id = s.table_id AND w.num_key = s.num_key)
-"""
-
-
-def upsert_writes_result(spark: SparkSession, folder: str) -> DataFrame:
-    """The merge alone, without storing it; see ``jobs.upsert_writes_job``."""
-    current = src.all_tables(src.number_table(spark, folder), src.family_tables(spark, folder))
-    return writes.upsert_writes(current, src.write_log(spark, folder), src.catalog(spark, folder))
