@@ -20,6 +20,7 @@ Other stores: :func:`scan_table` reads a table through any Spark data source
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,19 @@ _CONTENT_SCHEMA = T.StructType(
     S.KEYED_SCHEMA.fields + [T.StructField("table_id", T.IntegerType())])
 
 
+# Catalog statements issued at once; each one mostly waits on file-system checks.
+DDL_THREADS = 16
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _run_statements(spark: SparkSession, statements: list[str]) -> None:
+    with ThreadPoolExecutor(DDL_THREADS) as pool:
+        list(pool.map(spark.sql, statements))
+
+
 class Keyspace:
     """Keyed integer tables under one database of the session's catalog.
 
@@ -73,11 +83,11 @@ class Keyspace:
         empty = self.spark.createDataFrame([], _CONTENT_SCHEMA)
         empty.write.mode("errorifexists").partitionBy("table_id").parquet(content)
         self._set_root(content)
-        for row in catalog.select("table_id", "table_name").collect():
-            self.spark.sql(
-                f"CREATE TABLE {db}.{_quote(row.table_name)} "
-                f"(num_key BIGINT, num_val BIGINT) USING parquet "
-                f"LOCATION '{content}/table_id={row.table_id}'")
+        _run_statements(self.spark, [
+            f"CREATE TABLE {db}.{_quote(row.table_name)} "
+            f"(num_key BIGINT, num_val BIGINT) USING parquet "
+            f"LOCATION '{content}/table_id={row.table_id}'"
+            for row in catalog.select("table_id", "table_name").collect()])
 
     def reset(self, catalog: DataFrame) -> None:
         """Drop the keyspace if present and recreate it with empty typed tables."""
@@ -117,9 +127,10 @@ class Keyspace:
         (rows.select("num_key", "num_val", "table_id")
          .write.mode("errorifexists").partitionBy("table_id").parquet(root))
         db = _quote(self.database)
-        for row in catalog.select("table_id", "table_name").collect():
-            self.spark.sql(f"ALTER TABLE {db}.{_quote(row.table_name)} "
-                           f"SET LOCATION '{root}/table_id={row.table_id}'")
+        _run_statements(self.spark, [
+            f"ALTER TABLE {db}.{_quote(row.table_name)} "
+            f"SET LOCATION '{root}/table_id={row.table_id}'"
+            for row in catalog.select("table_id", "table_name").collect()])
         self._set_root(root)
 
     def insert(self, table_name: str, rows: DataFrame) -> None:
