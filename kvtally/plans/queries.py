@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kvtally.functions.text import count_line, factorial_line
 from kvtally.operators import family as fam
 from kvtally.operators import sketches, values
+from kvtally.sources import generate
 from kvtally.sources import tables as src
 
 # Exact factorials in DuckDB, whose integer types overflow at 34!: fact(n, v)
@@ -206,3 +207,34 @@ def approx_distinct_values_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_value_counts_per_table_query(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_value_counts_per_table(src.family_tables(spark, folder))
+
+
+# --- generation -------------------------------------------------------------
+# The generator's volume is taken from the stored tables (their rows / 100),
+# so a regenerated keyspace has the size of the stored one.
+
+GENERATE_NUMBERS_SQL = """
+SELECT range AS num_key,
+       ('0x' || substr(md5(concat_ws(':', 42, 0, range)), 1, 8))::BIGINT % 128 AS num_val
+FROM range((SELECT count(*) // 100 FROM big_numbers) * 100)
+"""
+
+
+def generate_numbers_query(spark: SparkSession, folder: str) -> DataFrame:
+    volume = src.number_table(spark, folder).count() // 100
+    return generate.generate_numbers(spark, volume)
+
+
+GENERATE_TABLE_FAMILY_SQL = """
+WITH v AS (SELECT count(*) // 100 AS volume FROM num_arrays),
+ids AS (SELECT (range // volume + 1)::INT AS table_id, range % volume AS num_key
+        FROM v, range((SELECT volume FROM v) * 100))
+SELECT table_id, num_key,
+       ('0x' || substr(md5(concat_ws(':', 42, table_id, num_key)), 1, 8))::BIGINT % 16 AS num_val
+FROM ids
+"""
+
+
+def generate_table_family_query(spark: SparkSession, folder: str) -> DataFrame:
+    volume = src.family_tables(spark, folder).count() // 100
+    return generate.generate_table_family(spark, volume)
