@@ -401,7 +401,7 @@ def refresh_factorial_table_query(spark: SparkSession, folder: str) -> DataFrame
     return refresh_factorial_table(stored, numbers, winners, f"{out}/factorials")
 
 
-# --- reference SQL (DuckDB, over views named after the stored tables) -------
+# --- expected results in SQL (DuckDB, over views named after the tables) ----
 
 FACTORIAL_LINES_SQL = q.FACTORIALS_SQL + f"""
 SELECT '(' || coalesce(num_val::VARCHAR, 'null') || ',(' || coalesce(num_val::VARCHAR, 'null')

@@ -223,7 +223,7 @@ def stream_value_counts_per_table_query(spark: SparkSession, folder: str) -> Dat
     return value_counts_per_table(start, UpsertStreamPaths(root))
 
 
-def _reference_sql() -> tuple[str, str]:
+def _expected_sql() -> tuple[str, str]:
     from kvtally.plans.jobs import UPSERT_WRITES_SQL
 
     counts = f"""
@@ -234,4 +234,4 @@ SELECT table_id, num_val, count(*) AS cnt FROM ({UPSERT_WRITES_SQL}) GROUP BY ta
 
 # DuckDB statements of the final results: the batch upsert of the whole log,
 # and the keys per value of its tables.
-STREAM_LOAD_WRITES_SQL, STREAM_VALUE_COUNTS_PER_TABLE_SQL = _reference_sql()
+STREAM_LOAD_WRITES_SQL, STREAM_VALUE_COUNTS_PER_TABLE_SQL = _expected_sql()

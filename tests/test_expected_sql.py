@@ -1,4 +1,4 @@
-"""Every query with a reference statement agrees with DuckDB on the stored tables."""
+"""Every query with an expected-result statement agrees with DuckDB on the stored tables."""
 
 import pytest
 
@@ -45,6 +45,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_dir, query, sql):
+def test_query_matches_expected_sql(spark, data_dir, query, sql):
     folder = f"{data_dir}/sf0.001"
     assert_same_as_sql(query(spark, folder), sql, folder)

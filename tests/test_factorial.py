@@ -13,7 +13,7 @@ def _facts(spark, values, max_n=10_000):
     return {r.n: r.f for r in df.select("n", exact_factorial("n", max_n).alias("f")).collect()}
 
 
-def test_small_values_match_the_reference_table(spark):
+def test_small_values_match_the_known_table(spark):
     got = _facts(spark, range(0, 11))
     assert [got[n] for n in range(11)] == [
         "1", "1", "2", "6", "24", "120", "720", "5040", "40320", "362880", "3628800"]
