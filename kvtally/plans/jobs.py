@@ -207,12 +207,12 @@ def read_insert_dump_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_winners(rows: DataFrame, catalog: DataFrame, keyspace: str) -> DataFrame:
     """``table_id, num_key, num_val``: per table and key, the INSERT latest in
-    ``(file_name, line_no)`` order.  Rows of other keyspaces or unknown tables
+    file order (file name, then statement number).  Rows of other keyspaces or unknown tables
     are left out (see :func:`dump_rejects`)."""
     names = broadcast_if_small(catalog.select(
         F.lower("table_name").alias("table_name"), "table_id"))
     known = rows.where(F.col("keyspace") == keyspace.lower()).join(names, "table_name", "inner")
-    last = F.max(F.struct("file_name", "line_no", "num_val")).alias("w")
+    last = F.max(F.struct("file_name", "stmt", "num_val")).alias("w")
     return (known.groupBy("table_id", "num_key").agg(last)
             .select("table_id", "num_key", F.col("w.num_val").alias("num_val")))
 

@@ -100,3 +100,19 @@ def test_dump_round_trip(spark, scratch):
     names = {0: "big_numbers1", 1: "num_arr1", 2: "num_arr2"}
     assert as_multiset(back) == as_multiset(
         [(names[t], k, v) for t, k, v in tables.collect()])
+
+
+def test_later_statement_on_the_same_line_wins(spark):
+    from kvtally.plans.jobs import dump_winners
+
+    lines = _lines(spark, [
+        "INSERT INTO ks.t1 (num_key, num_val) VALUES (1, 5); "
+        "INSERT INTO ks.t1 (num_key, num_val) VALUES (1, 2);",
+        "INSERT INTO ks.t1 (num_key, num_val) VALUES (2, 9); INSERT INTO ks.t9 (num_key, num_val)",
+        "VALUES (2, 1);",
+    ])
+    parsed = dump_src.parse_dump(lines)
+    good = parsed.where(F.col("status") == "row")
+    catalog = spark.createDataFrame([(1, "t1")], "table_id int, table_name string")
+    got = dump_winners(good, catalog, "ks").collect()
+    assert as_multiset(got) == as_multiset([(1, 1, 2), (1, 2, 9)])
