@@ -446,7 +446,7 @@ st AS (SELECT *, coalesce(sum(ends::INT) OVER (PARTITION BY file_name ORDER BY l
 g AS (SELECT file_name, stmt, min(line_no) AS line_no, bool_or(ends) AS terminated,
              trim(regexp_replace(string_agg(seg, ' ' ORDER BY line_no, pos), '\s+', ' ', 'g')) AS text
       FROM st GROUP BY file_name, stmt),
-m AS (SELECT file_name, line_no, terminated,
+m AS (SELECT file_name, stmt, line_no, terminated,
              regexp_matches(text, '{P}') AS ok,
              lower(regexp_extract(text, '{P}', 1)) AS keyspace,
              lower(regexp_extract(text, '{P}', 2)) AS table_name,
@@ -454,7 +454,7 @@ m AS (SELECT file_name, line_no, terminated,
              lower(regexp_extract(text, '{P}', 4)) AS raw_val
       FROM g),
 dump_rows AS (
-  SELECT file_name, line_no, keyspace, table_name, num_key,
+  SELECT file_name, stmt, line_no, keyspace, table_name, num_key,
          CASE WHEN raw_val = 'null' THEN NULL ELSE TRY_CAST(raw_val AS BIGINT) END AS num_val
   FROM m
   WHERE ok AND terminated AND num_key IS NOT NULL
@@ -470,7 +470,7 @@ loaded AS (
   SELECT table_id, num_key, num_val FROM (
     SELECT c.table_id, r.num_key, r.num_val,
            row_number() OVER (PARTITION BY c.table_id, r.num_key
-                              ORDER BY r.file_name DESC, r.line_no DESC) AS rk
+                              ORDER BY r.file_name DESC, r.stmt DESC) AS rk
     FROM dump_rows r JOIN num_tables c ON r.table_name = lower(c.table_name)
     WHERE r.keyspace = 'lab2db') WHERE rk = 1)
 """
@@ -481,7 +481,7 @@ LOAD_AND_RUN_SQL = LOADED_DUMP_SQL.replace("WITH k AS", "WITH RECURSIVE k AS", 1
 fact(n, v) AS (
   SELECT 0::BIGINT, 1::BIGNUM
   UNION ALL
-  SELECT n + 1, (SELECT sum(x) FROM unnest(list_transform(range(n + 1), lambda i: v)) t(x))
+  SELECT n + 1, """ + q.FACTORIAL_STEP_SQL + """
   FROM fact
   WHERE n < (SELECT greatest(max(num_val), 1) FROM loaded WHERE table_id = 0)),
 facts AS (SELECT n AS num_val, v::VARCHAR AS factorial FROM fact),
@@ -540,7 +540,7 @@ merged AS (
 fact(n, v) AS (
   SELECT 0::BIGINT, 1::BIGNUM
   UNION ALL
-  SELECT n + 1, (SELECT sum(x) FROM unnest(list_transform(range(n + 1), lambda i: v)) t(x))
+  SELECT n + 1, """ + q.FACTORIAL_STEP_SQL + """
   FROM fact WHERE n < (SELECT greatest(max(num_val), 1) FROM merged)),
 facts AS (SELECT n AS num_val, v::VARCHAR AS factorial FROM fact)
 SELECT d.num_val, CASE WHEN d.num_val IS NULL THEN NULL WHEN d.num_val <= 1 THEN '1'

@@ -18,9 +18,14 @@ from kvtally.operators import sketches, values
 from kvtally.sources import generate
 from kvtally.sources import tables as src
 
-# Exact factorials in DuckDB, whose integer types overflow at 34!: fact(n, v)
-# holds v = n! as a BIGNUM, each step summing n + 1 copies of the previous
-# value, up to the largest value of the number table or the family.
+# Exact factorials in DuckDB, whose integer types overflow at 34! and whose
+# BIGNUM product is a DOUBLE: fact(n, v) holds v = n! as a BIGNUM, and each step
+# multiplies by n + 1 with additions only, doubling the previous value once per
+# bit of n + 1 and adding the doublings of the set bits.
+FACTORIAL_STEP_SQL = """list_reduce(
+      [((n + 1) >> i) & 1 for i in range(0, 63) if ((n + 1) >> i) > 0],
+      lambda acc, b: {'p': acc.p + acc.p, 's': CASE WHEN b = 1 THEN acc.s + acc.p ELSE acc.s END},
+      {'p': v, 's': 0::BIGNUM}).s"""
 def factorials_sql(values_sql: str) -> str:
     """``WITH RECURSIVE`` prefix defining ``facts(num_val, factorial)`` for
     0 .. the largest value that ``values_sql`` (one column ``num_val``) returns."""
@@ -28,7 +33,7 @@ def factorials_sql(values_sql: str) -> str:
 WITH RECURSIVE fact(n, v) AS (
   SELECT 0::BIGINT, 1::BIGNUM
   UNION ALL
-  SELECT n + 1, (SELECT sum(x) FROM unnest(list_transform(range(n + 1), lambda i: v)) t(x))
+  SELECT n + 1, {FACTORIAL_STEP_SQL}
   FROM fact
   WHERE n < (SELECT greatest(max(num_val), 1) FROM ({values_sql}))),
 facts AS (SELECT n AS num_val, v::VARCHAR AS factorial FROM fact)
