@@ -354,7 +354,12 @@ def upsert_writes_job(ks: Keyspace, writes_log: DataFrame, catalog: DataFrame,
     again changes nothing."""
     resolved = writes.resolve_tables(writes_log, catalog)
     writes.quarantine(resolved).write.mode("errorifexists").parquet(f"{work}/quarantine")
-    winners = writes.last_writes(writes.good_writes(resolved))
+    # The winners feed both sides of the merge (the keys to drop and the rows to
+    # add); writing them once keeps the log, the largest input, to one scan.
+    winners_path = f"{work}/winners"
+    writes.last_writes(writes.good_writes(resolved)).write.mode("errorifexists").parquet(
+        winners_path)
+    winners = ks.spark.read.parquet(winners_path)
     ks.replace_content(writes.merge_into(ks.content(), winners), catalog)
     return ks.content()
 
@@ -397,7 +402,7 @@ def refresh_factorial_table_query(spark: SparkSession, folder: str) -> DataFrame
     stored = spark.read.parquet(f"{out}/factorials_before")
     catalog = src.catalog(spark, folder).where(F.col("table_id") == S.NUMBER_TABLE_ID)
     resolved = writes.resolve_tables(src.write_log(spark, folder), catalog)
-    winners = writes.last_writes(writes.good_writes(resolved))
+    winners = _staged(writes.last_writes(writes.good_writes(resolved)))
     return refresh_factorial_table(stored, numbers, winners, f"{out}/factorials")
 
 

@@ -30,17 +30,15 @@ def write_lines(lines: DataFrame, path: str, overwrite: bool = False,
     out.write.mode(_mode(overwrite)).text(path)
 
 
-def write_lines_per_table(lines: DataFrame, root: str, overwrite: bool = False,
-                          one_file_per_table: bool = True) -> None:
+def write_lines_per_table(lines: DataFrame, root: str, overwrite: bool = False) -> None:
     """Write ``table_id, line`` rows as text, one folder ``table_id=<i>`` per table.
 
     Overwriting uses static partition overwrite: the whole root is replaced.
-    ``one_file_per_table`` shuffles by ``table_id`` first so each folder gets
-    one file; meant for small per-table results such as value counts.
+    Rows are rebalanced by ``table_id`` first: adaptive execution gives each
+    task the rows of one table, splitting a large table over several tasks and
+    merging small ones, so a folder holds a few files, not one per task.
     """
-    out = lines.select("table_id", "line")
-    if one_file_per_table:
-        out = out.repartition("table_id")
+    out = lines.select("table_id", "line").hint("rebalance", "table_id")
     (out.write.mode(_mode(overwrite)).option("partitionOverwriteMode", "static")
      .partitionBy("table_id").text(root))
 

@@ -124,7 +124,11 @@ class Keyspace:
         The tables are then repointed to the new folders.
         """
         root = self._new_content_dir()
-        (rows.select("num_key", "num_val", "table_id")
+        # Rebalancing by table lets adaptive execution give each task rows of
+        # one table, splitting large tables and merging small ones, so every
+        # folder gets a few files of the advisory size rather than one file
+        # per task and table.
+        (rows.select("num_key", "num_val", "table_id").hint("rebalance", "table_id")
          .write.mode("errorifexists").partitionBy("table_id").parquet(root))
         db = _quote(self.database)
         _run_statements(self.spark, [

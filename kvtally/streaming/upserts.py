@@ -126,6 +126,17 @@ def apply_batch(batch: DataFrame, batch_id: int, start: DataFrame, catalog: Data
                 paths: UpsertStreamPaths) -> None:
     """Apply one micro-batch of writes (see the module documentation)."""
     spark = batch.sparkSession
+    # The batch feeds three writes; keep it rather than reading it three times.
+    # A lost cache block is recomputed from the source files of the batch.
+    batch = batch.persist()
+    try:
+        _apply(spark, batch, batch_id, start, catalog, paths)
+    finally:
+        batch.unpersist()
+
+
+def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, start: DataFrame,
+           catalog: DataFrame, paths: UpsertStreamPaths) -> None:
     resolved = writes.resolve_tables(batch, catalog)
     bid = F.lit(batch_id).cast("long").alias("batch_id")
     (writes.quarantine(resolved).select("*", bid)
