@@ -257,6 +257,30 @@ def load_dump_query(spark: SparkSession, folder: str) -> DataFrame:
                      f"{location}/work")
 
 
+def dump_quarantine(lines: DataFrame, catalog: DataFrame, keyspace: str,
+                    work: str) -> DataFrame:
+    """``file_name, line_no, reason``: every statement a load of the dump would
+    reject, at its first line: INSERTs that are malformed, unterminated, too
+    long or out of range, other non-DDL statements, and well-formed INSERTs
+    into another keyspace or a table the catalog does not list.
+
+    The statements are parsed once into a table under ``work``.
+    """
+    spark = lines.sparkSession
+    parsed_path = f"{work}/statements"
+    dump_src.parse_dump(lines).write.mode("errorifexists").partitionBy("status").parquet(
+        parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    good = parsed.where(F.col("status") == dump_src.STATUS_ROW)
+    return (dump_src.quarantined(parsed).unionByName(dump_rejects(good, catalog, keyspace))
+            .select("file_name", "line_no", "reason"))
+
+
+def dump_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
+    return dump_quarantine(src.dump_lines(spark, folder), src.catalog(spark, folder),
+                           S.DEFAULT_KEYSPACE, run_dir(spark, "dump_quarantine"))
+
+
 def load_and_run_query(spark: SparkSession, folder: str) -> DataFrame:
     """Load the dump files into fresh keyed tables, then run both workloads on them."""
     location, db = _run_keyspace(spark, "load_and_run")
@@ -449,9 +473,11 @@ e AS (SELECT *, pos < n AS ends FROM s WHERE pos < n OR trim(seg) <> ''),
 st AS (SELECT *, coalesce(sum(ends::INT) OVER (PARTITION BY file_name ORDER BY line_no, pos
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stmt FROM e),
 g AS (SELECT file_name, stmt, min(line_no) AS line_no, bool_or(ends) AS terminated,
+             count(*) AS segments,
              trim(regexp_replace(string_agg(seg, ' ' ORDER BY line_no, pos), '\s+', ' ', 'g')) AS text
       FROM st GROUP BY file_name, stmt),
-m AS (SELECT file_name, stmt, line_no, terminated,
+m AS (SELECT file_name, stmt, line_no, terminated, segments, text,
+             lower(regexp_extract(text, '^([A-Za-z]+)', 1)) AS word,
              regexp_matches(text, '{P}') AS ok,
              lower(regexp_extract(text, '{P}', 1)) AS keyspace,
              lower(regexp_extract(text, '{P}', 2)) AS table_name,
@@ -466,6 +492,22 @@ dump_rows AS (
     AND (raw_val = 'null' OR TRY_CAST(raw_val AS BIGINT) IS NOT NULL))
 """.replace("{P}", dump_src.INSERT_PATTERN)
 
+DUMP_QUARANTINE_SQL = DUMP_ROWS_SQL + """
+SELECT file_name, line_no,
+       CASE WHEN word <> 'insert' THEN 'not_an_insert'
+            WHEN segments > 64 THEN 'too_long'
+            WHEN NOT terminated THEN 'unterminated'
+            WHEN NOT ok THEN 'malformed'
+            ELSE 'number_out_of_range' END AS reason
+FROM m
+WHERE text <> '' AND word NOT IN ('drop', 'create')
+  AND NOT (ok AND terminated AND num_key IS NOT NULL
+           AND (raw_val = 'null' OR TRY_CAST(raw_val AS BIGINT) IS NOT NULL))
+UNION ALL
+SELECT file_name, line_no, 'unknown_table' FROM dump_rows
+WHERE keyspace <> 'lab2db' OR table_name NOT IN (SELECT lower(table_name) FROM num_tables)
+"""
+
 READ_INSERT_DUMP_SQL = DUMP_ROWS_SQL + """
 SELECT file_name, line_no, table_name, num_key, num_val FROM dump_rows
 """

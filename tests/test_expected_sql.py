@@ -32,6 +32,9 @@ CASES = [
     (j.reset_tables_query, "SELECT num_key, num_val FROM big_numbers"),
     (j.read_insert_dump_query, j.READ_INSERT_DUMP_SQL),
     (j.load_dump_query, j.LOAD_DUMP_SQL),
+    (j.dump_quarantine_query, j.DUMP_QUARANTINE_SQL),
+    (q.generate_numbers_query, q.GENERATE_NUMBERS_SQL),
+    (q.generate_table_family_query, q.GENERATE_TABLE_FAMILY_SQL),
     (j.load_and_run_query, j.LOAD_AND_RUN_SQL),
     (j.write_insert_dump_query, j.WRITE_INSERT_DUMP_SQL),
     (j.copy_keyspace_query, j.COPY_KEYSPACE_SQL),
