@@ -6,13 +6,14 @@ table names are trimmed and matched without case, writes without a key or to
 an unknown table are quarantined, and per key the greatest ``(written_at,
 write_id)`` wins, so a late write never overwrites a newer one.
 
-Each batch appends three things under the job's folder, tagged with the batch
-id:
+Each batch appends, under the job's folder and tagged with the batch id:
 
+* ``quarantine``: the batch's bad writes;
 * ``changes``: the batch's winning write per touched key;
-* ``deltas``: for keys whose value changed, ``-1`` for the old value and ``+1``
-  for the new one, so value counts follow overwrites;
-* ``quarantine``: the batch's bad writes.
+* ``deltas`` (when value counts are tracked): for keys whose value changed,
+  ``-1`` for the old value and ``+1`` for the new one, so counts follow
+  overwrites.  Only this step looks at earlier state: the previous value of
+  each touched key, in the earlier batches and in the starting content.
 
 Progress is recorded in the stream's checkpoint, so a stopped job resumes at
 the first batch it did not commit.  A batch that ran but was not committed
@@ -123,26 +124,36 @@ def quarantined(spark: SparkSession, paths: UpsertStreamPaths) -> DataFrame:
 
 
 def apply_batch(batch: DataFrame, batch_id: int, start: DataFrame, catalog: DataFrame,
-                paths: UpsertStreamPaths) -> None:
-    """Apply one micro-batch of writes (see the module documentation)."""
+                paths: UpsertStreamPaths, track_counts: bool = True) -> None:
+    """Apply one micro-batch of writes (see the module documentation).
+
+    Without ``track_counts`` a batch only appends its quarantine and its
+    winning writes, work that grows with the batch alone.  With it, the batch
+    also looks up the previous value of every key it touches, in the earlier
+    batches and in the starting content, to append the count deltas.
+    """
     spark = batch.sparkSession
-    # The batch feeds three writes; keep it rather than reading it three times.
+    # The batch feeds several writes; keep it rather than reading it again.
     # A lost cache block is recomputed from the source files of the batch.
     batch = batch.persist()
     try:
-        _apply(spark, batch, batch_id, start, catalog, paths)
+        _apply(spark, batch, batch_id, start, catalog, paths, track_counts)
     finally:
         batch.unpersist()
 
 
 def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, start: DataFrame,
-           catalog: DataFrame, paths: UpsertStreamPaths) -> None:
+           catalog: DataFrame, paths: UpsertStreamPaths, track_counts: bool) -> None:
     resolved = writes.resolve_tables(batch, catalog)
     bid = F.lit(batch_id).cast("long").alias("batch_id")
     (writes.quarantine(resolved).select("*", bid)
      .write.mode("append").partitionBy("batch_id").parquet(paths.quarantine))
 
     incoming = writes.last_writes(writes.good_writes(resolved))
+    if not track_counts:
+        (incoming.select("table_id", "num_key", "num_val", "written_at", "write_id", bid)
+         .write.mode("append").partitionBy("batch_id").parquet(paths.changes))
+        return
     # The state before this batch: starting rows rank below every write, and
     # only batches before this one count, so a rerun of the batch sees the same.
     earlier = (_read_or_empty(spark, paths.changes, CHANGES_SCHEMA)
@@ -174,17 +185,21 @@ def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, start: DataFram
 
 def start_upsert_stream(log_stream: DataFrame, start: DataFrame, catalog: DataFrame,
                         paths: UpsertStreamPaths, available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        processing_time: str | None = None,
+                        track_counts: bool = True) -> StreamingQuery:
     """Start applying ``log_stream`` to the keyed tables whose starting content is
     ``start`` (``table_id, num_key, num_val``).
 
     With ``available_now`` the stream processes what is there and stops;
     otherwise it runs on a ``processing_time`` trigger until stopped.  Starting
     again with the same ``paths`` resumes after the last committed batch.
+    ``track_counts`` keeps the value-count deltas current (see
+    :func:`apply_batch`); a stream started without it must keep going without.
     """
     writer = (log_stream.writeStream
               .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, start, catalog, paths)))
+              .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, start, catalog, paths,
+                                                             track_counts)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -201,7 +216,8 @@ def _run_to_end(query: StreamingQuery) -> None:
 
 def stream_load_writes(spark: SparkSession, folder: str, root: str,
                        log_folder: str | None = None, log_glob: str | None = "num_writes.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       track_counts: bool = False) -> DataFrame:
     """Stream the write log into the keyed tables stored in ``folder`` until the
     log is consumed; returns the resulting keyed tables.
 
@@ -214,7 +230,8 @@ def stream_load_writes(spark: SparkSession, folder: str, root: str,
     start = src.all_tables(src.number_table(spark, folder), src.family_tables(spark, folder))
     paths = UpsertStreamPaths(root)
     log = read_write_log_stream(spark, log_folder or folder, log_glob, max_files_per_trigger)
-    _run_to_end(start_upsert_stream(log, start, src.catalog(spark, folder), paths))
+    _run_to_end(start_upsert_stream(log, start, src.catalog(spark, folder), paths,
+                                    track_counts=track_counts))
     return keyed_tables(start, paths)
 
 
@@ -229,7 +246,7 @@ def stream_value_counts_per_table_query(spark: SparkSession, folder: str) -> Dat
     from kvtally.sources import tables as src
 
     root = run_dir(spark, "stream_value_counts_per_table")
-    stream_load_writes(spark, folder, root)
+    stream_load_writes(spark, folder, root, track_counts=True)
     start = src.all_tables(src.number_table(spark, folder), src.family_tables(spark, folder))
     return value_counts_per_table(start, UpsertStreamPaths(root))
 

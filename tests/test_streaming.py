@@ -56,6 +56,9 @@ def test_stream_equals_batch_upsert_across_restarts(spark, scratch):
     assert as_multiset(u.keyed_tables(start, paths).collect()) == as_multiset(want)
     counts = u.value_counts_per_table(start, paths).collect()
     assert as_multiset(counts) == as_multiset([(0, 3, 1), (1, 10, 1), (1, None, 1), (1, 4, 1)])
+    light = u.UpsertStreamPaths(f"{scratch}/light")
+    u.start_upsert_stream(log, start, catalog, light, track_counts=False).awaitTermination()
+    assert as_multiset(u.keyed_tables(start, light).collect()) == as_multiset(want)
     assert [(r.write_id, r.reason) for r in u.quarantined(spark, paths).collect()] == [
         (5, "unknown_table")]
 
