@@ -305,13 +305,25 @@ def write_insert_dump_query(spark: SparkSession, folder: str) -> DataFrame:
     return write_insert_dump(tables, src.catalog(spark, folder), S.DEFAULT_KEYSPACE, out)
 
 
+def table_checksums(content: DataFrame) -> DataFrame:
+    """``table_id, rows, checksum`` of keyed content: per table, the row count
+    and the sum of a 64-bit hash of each ``(num_key, num_val)``, summed as a
+    decimal so it cannot overflow.  Equal content gives equal checksums in any
+    row order; one map-side aggregate, no shuffle of the rows."""
+    row_hash = F.xxhash64("num_key", F.coalesce(F.col("num_val").cast("string"), F.lit("null")))
+    return content.groupBy("table_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(row_hash.cast("decimal(38,0)")).alias("checksum"))
+
+
 def copy_keyspace(source: Keyspace, catalog: DataFrame, target: Keyspace,
                   work: str) -> DataFrame:
     """Copy a keyspace through an INSERT dump and check the copy.
 
     The source content is exported as a dump under ``<work>/dump``, read back
     as numbered lines, and loaded into the reset target keyspace.  Raises if
-    the row counts of source and copy differ.  Returns the target's content.
+    any table's row count or checksum differs between source and copy.
+    Returns the target's content.
     """
     spark = source.spark
     dump_path = f"{work}/dump"
@@ -319,9 +331,12 @@ def copy_keyspace(source: Keyspace, catalog: DataFrame, target: Keyspace,
                          dump_path)
     lines = dump_src.read_text_lines(spark, dump_path)
     copied = load_dump(lines, catalog, target, f"{work}/load")
-    n_source, n_copy = source.content().count(), copied.count()
-    if n_source != n_copy:
-        raise RuntimeError(f"copy has {n_copy} rows, source {n_source}")
+    # One row per table on each side: small enough to compare on the driver.
+    before = {r.table_id: (r.rows, r.checksum) for r in table_checksums(source.content()).collect()}
+    after = {r.table_id: (r.rows, r.checksum) for r in table_checksums(copied).collect()}
+    differ = sorted(t for t in before.keys() | after.keys() if before.get(t) != after.get(t))
+    if differ:
+        raise RuntimeError(f"copy differs from the source in tables {differ}")
     return copied
 
 

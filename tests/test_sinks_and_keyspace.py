@@ -55,3 +55,14 @@ def test_reset_twice_leaves_one_copy(spark, scratch):
     assert scan_table(spark, "test_reset_ks.big_numbers1").count() == 2
     content = ks.content()
     assert content.where("table_id = 0").count() == 2 and content.count() == 2
+
+
+def test_checksums_see_changed_values_not_order(spark):
+    rows = [(0, 1, 5), (0, 2, None), (1, 1, 7)]
+    a = spark.createDataFrame(rows, "table_id int, num_key bigint, num_val bigint")
+    b = spark.createDataFrame(list(reversed(rows)), "table_id int, num_key bigint, num_val bigint")
+    c = spark.createDataFrame([(0, 1, 5), (0, 2, 0), (1, 1, 7)],
+                              "table_id int, num_key bigint, num_val bigint")
+    sums = [sorted(tuple(r) for r in jobs.table_checksums(x).collect()) for x in (a, b, c)]
+    assert sums[0] == sums[1]
+    assert sums[0] != sums[2]
