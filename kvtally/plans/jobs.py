@@ -411,38 +411,58 @@ def upsert_writes_query(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_writes_job(ks, src.write_log(spark, folder), catalog, f"{location}/work")
 
 
-def refresh_factorial_table(stored_facts: DataFrame, numbers: DataFrame,
-                            number_writes: DataFrame, out: str) -> DataFrame:
-    """The factorial table of the number table after ``number_writes`` are merged.
-
-    ``number_writes`` are the winning writes to the number table (``num_key,
-    num_val, written_at, write_id``).  Factorials already in ``stored_facts``
-    are reused; only values not present there are computed.  The refreshed
-    table is written to ``out`` and returned read back.
-    """
-    winners = number_writes.select(F.lit(S.NUMBER_TABLE_ID).alias("table_id"), "num_key",
-                                   "num_val")
-    current = numbers.select(F.lit(S.NUMBER_TABLE_ID).alias("table_id"), "num_key", "num_val")
-    merged = writes.merge_into(current, winners)
-    wanted = merged.select("num_val").distinct()
+FACTORIAL_TABLE = "factorials"
+
+
+def refreshed_factorials(stored_facts: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The factorial table of ``numbers``, reusing the factorials in
+    ``stored_facts`` and computing only values not present there.  Values no
+    longer held by any key drop out."""
+    wanted = numbers.select("num_val").distinct()
     known = stored_facts.select("num_val", "factorial", F.lit(True).alias("known"))
     matched = wanted.join(known, wanted["num_val"].eqNullSafe(known["num_val"]), "left").select(
         wanted["num_val"], known["factorial"], known["known"])
     reused = matched.where(F.col("known")).select("num_val", "factorial")
     fresh = values.factorials_of(matched.where(F.col("known").isNull()).select("num_val"))
-    reused.unionByName(fresh).write.mode("errorifexists").parquet(out)
-    return numbers.sparkSession.read.parquet(out)
+    return reused.unionByName(fresh)
+
+
+def refresh_factorial_table(ks: Keyspace, writes_log: DataFrame, catalog: DataFrame,
+                            work: str) -> DataFrame:
+    """Bring the stored factorial table of ``ks`` up to date after the writes.
+
+    ``ks`` holds the number table and its factorial table (``factorials``).
+    The winning writes to the number table are merged into it (the merged
+    table replaces the stored one), then the factorial table is refreshed from
+    the merged values and replaces the stored one.  Writes to other tables do
+    not matter here; bad writes go to ``<work>/quarantine``.  Returns the
+    refreshed factorial table.
+    """
+    resolved = writes.resolve_tables(writes_log, catalog)
+    writes.quarantine(resolved).write.mode("errorifexists").parquet(f"{work}/quarantine")
+    winners_path = f"{work}/winners"
+    (writes.last_writes(writes.good_writes(resolved))
+     .where(F.col("table_id") == S.NUMBER_TABLE_ID)
+     .write.mode("errorifexists").parquet(winners_path))
+    winners = ks.spark.read.parquet(winners_path)
+    number_catalog = catalog.where(F.col("table_id") == S.NUMBER_TABLE_ID)
+    current = ks.content().where(F.col("table_id") == S.NUMBER_TABLE_ID)
+    ks.replace_content(writes.merge_into(current, winners), number_catalog)
+    refreshed = refreshed_factorials(ks.table(FACTORIAL_TABLE), ks.table(S.NUMBER_TABLE))
+    ks.replace_table(FACTORIAL_TABLE, refreshed)
+    return ks.table(FACTORIAL_TABLE)
 
 
 def refresh_factorial_table_query(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "refresh_factorial_table")
-    numbers = src.number_table(spark, folder)
-    values.factorial_table(numbers).write.parquet(f"{out}/factorials_before")
-    stored = spark.read.parquet(f"{out}/factorials_before")
-    catalog = src.catalog(spark, folder).where(F.col("table_id") == S.NUMBER_TABLE_ID)
-    resolved = writes.resolve_tables(src.write_log(spark, folder), catalog)
-    winners = _staged(writes.last_writes(writes.good_writes(resolved)))
-    return refresh_factorial_table(stored, numbers, winners, f"{out}/factorials")
+    """Store the number table and its factorial table, then refresh them with the log."""
+    location, db = _run_keyspace(spark, "refresh_factorial_table")
+    catalog = src.catalog(spark, folder)
+    numbers = src.number_table(spark, folder).select(
+        F.lit(S.NUMBER_TABLE_ID).cast("int").alias("table_id"), "num_key", "num_val")
+    ks = store_keyspace(spark, f"{location}/keyspace", catalog.where(
+        F.col("table_id") == S.NUMBER_TABLE_ID), numbers, db)
+    ks.replace_table(FACTORIAL_TABLE, values.factorial_table(ks.table(S.NUMBER_TABLE)))
+    return refresh_factorial_table(ks, src.write_log(spark, folder), catalog, f"{location}/work")
 
 
 # --- expected results in SQL (DuckDB, over views named after the tables) ----

@@ -142,6 +142,21 @@ class Keyspace:
         rows.select("num_key", "num_val").write.insertInto(
             f"{_quote(self.database)}.{_quote(table_name)}")
 
+    def replace_table(self, table_name: str, rows: DataFrame) -> None:
+        """Store ``rows`` as the table ``table_name`` of the keyspace's database,
+        a table outside the keyed catalog (for example a derived result).
+
+        The rows go to a new folder and the table is created there or repointed
+        to it, so readers never see a half-written table.
+        """
+        path = f"{self.location}/tables/{table_name}/{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(path)
+        name = f"{_quote(self.database)}.{_quote(table_name)}"
+        if self.spark.catalog.tableExists(f"{self.database}.{table_name}"):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+
     def table(self, table_name: str) -> DataFrame:
         """One table by name, typed ``num_key bigint, num_val bigint``."""
         return self.spark.table(f"{_quote(self.database)}.{_quote(table_name)}")

@@ -66,3 +66,14 @@ def test_checksums_see_changed_values_not_order(spark):
     sums = [sorted(tuple(r) for r in jobs.table_checksums(x).collect()) for x in (a, b, c)]
     assert sums[0] == sums[1]
     assert sums[0] != sums[2]
+
+
+def test_refresh_reuses_stored_factorials_and_drops_gone_values(spark):
+    # The stored factorial of 5 is deliberately wrong, made up for the test: a
+    # refresh that reuses stored values keeps it, one that recomputes would not.
+    stored = spark.createDataFrame([(5, "not-recomputed"), (7, "5040"), (None, None)],
+                                   "num_val bigint, factorial string")
+    numbers = spark.createDataFrame([(1, 5), (2, 6), (3, None), (4, 6)],
+                                    "num_key bigint, num_val bigint")
+    got = jobs.refreshed_factorials(stored, numbers).collect()
+    assert as_multiset(got) == as_multiset([(5, "not-recomputed"), (6, "720"), (None, None)])
