@@ -71,11 +71,13 @@ class Keyspace:
         """``DROP KEYSPACE IF EXISTS``: removes the database and its table entries."""
         self.spark.sql(f"DROP DATABASE IF EXISTS {_quote(self.database)} CASCADE")
 
-    def create(self, catalog: DataFrame) -> None:
+    def create(self, catalog: DataFrame | None = None) -> None:
         """Create the database and one empty typed table per catalog row.
 
         ``catalog`` has ``table_id`` and ``table_name``; it is metadata, one row
-        per table, and is read on the driver to issue the DDL.
+        per table, and is read on the driver to issue the DDL.  Without it the
+        database holds no keyed tables, only tables stored with
+        :meth:`replace_table`.
         """
         db = _quote(self.database)
         self.spark.sql(f"CREATE DATABASE {db} LOCATION '{self.location}/catalog'")
@@ -83,6 +85,8 @@ class Keyspace:
         empty = self.spark.createDataFrame([], _CONTENT_SCHEMA)
         empty.write.mode("errorifexists").partitionBy("table_id").parquet(content)
         self._set_root(content)
+        if catalog is None:
+            return
         _run_statements(self.spark, [
             f"CREATE TABLE {db}.{_quote(row.table_name)} "
             f"(num_key BIGINT, num_val BIGINT) USING parquet "

@@ -29,6 +29,7 @@ counts plus the deltas (:func:`value_counts_per_table`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kvtally import schema as S
 from kvtally.operators import writes
+from kvtally.sources.keyspace import Keyspace
 
 
 @dataclass(frozen=True)
@@ -102,14 +104,23 @@ def keyed_tables(start: DataFrame, paths: UpsertStreamPaths) -> DataFrame:
     return writes.merge_into(start, changes(start.sparkSession, paths))
 
 
-def value_counts_per_table(start: DataFrame, paths: UpsertStreamPaths) -> DataFrame:
+def starting_counts(start: DataFrame) -> DataFrame:
+    """``table_id, num_val, cnt`` of the starting content; computed once per stream."""
+    return start.groupBy("table_id", "num_val").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def value_counts_per_table(start: DataFrame | None, paths: UpsertStreamPaths,
+                           start_counts: DataFrame | None = None) -> DataFrame:
     """``table_id, num_val, cnt``: keys per value after all applied writes.
 
-    The starting counts plus the deltas of every batch, each batch's deltas
-    counted once; values no key holds any more have no row.
+    The starting counts (``start_counts``, or counted from ``start``) plus the
+    deltas of every batch, each batch's deltas counted once; values no key
+    holds any more have no row.  With stored starting counts this reads only
+    small inputs, whatever the size of the tables.
     """
-    spark = start.sparkSession
-    base = start.groupBy("table_id", "num_val").agg(F.count(F.lit(1)).alias("delta"))
+    counts = start_counts if start_counts is not None else starting_counts(start)
+    spark = counts.sparkSession
+    base = counts.select("table_id", "num_val", F.col("cnt").alias("delta"))
     deltas = (_read_or_empty(spark, paths.deltas, DELTAS_SCHEMA)
               .dropDuplicates(["batch_id", "table_id", "num_key", "delta"])
               .select("table_id", "num_val", "delta"))
@@ -183,10 +194,35 @@ def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, start: DataFram
      .write.mode("append").partitionBy("batch_id").parquet(paths.deltas))
 
 
+def publish_keyed_tables(ks: Keyspace, catalog: DataFrame, start: DataFrame,
+                         paths: UpsertStreamPaths,
+                         every: int = 1) -> Callable[[int], None]:
+    """A per-batch step that rewrites the keyspace's tables with the current
+    content every ``every`` batches: one partitioned write, then the tables are
+    repointed, so readers of the keyspace see whole batches only.  Each publish
+    rewrites the tables, so on large tables ``every`` trades freshness for
+    cost; :func:`keyed_tables` is always current."""
+    def publish(batch_id: int) -> None:
+        if (batch_id + 1) % every == 0:
+            ks.replace_content(keyed_tables(start, paths), catalog)
+    return publish
+
+
+def publish_value_counts(ks: Keyspace, table_name: str, start_counts: DataFrame,
+                         paths: UpsertStreamPaths) -> Callable[[int], None]:
+    """A per-batch step that stores the current value counts as ``table_name``
+    of the keyspace's database; it reads the stored starting counts and the
+    deltas only."""
+    def publish(batch_id: int) -> None:
+        ks.replace_table(table_name, value_counts_per_table(None, paths, start_counts))
+    return publish
+
+
 def start_upsert_stream(log_stream: DataFrame, start: DataFrame, catalog: DataFrame,
                         paths: UpsertStreamPaths, available_now: bool = True,
                         processing_time: str | None = None,
-                        track_counts: bool = True) -> StreamingQuery:
+                        track_counts: bool = True,
+                        on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start applying ``log_stream`` to the keyed tables whose starting content is
     ``start`` (``table_id, num_key, num_val``).
 
@@ -195,11 +231,16 @@ def start_upsert_stream(log_stream: DataFrame, start: DataFrame, catalog: DataFr
     again with the same ``paths`` resumes after the last committed batch.
     ``track_counts`` keeps the value-count deltas current (see
     :func:`apply_batch`); a stream started without it must keep going without.
+    ``on_batch`` runs after each applied batch, for example a publish step.
     """
+    def each_batch(df: DataFrame, batch_id: int) -> None:
+        apply_batch(df, batch_id, start, catalog, paths, track_counts)
+        if on_batch is not None:
+            on_batch(batch_id)
+
     writer = (log_stream.writeStream
               .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, start, catalog, paths,
-                                                             track_counts)))
+              .foreachBatch(each_batch))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -217,7 +258,8 @@ def _run_to_end(query: StreamingQuery) -> None:
 def stream_load_writes(spark: SparkSession, folder: str, root: str,
                        log_folder: str | None = None, log_glob: str | None = "num_writes.parquet",
                        max_files_per_trigger: int | None = None,
-                       track_counts: bool = False) -> DataFrame:
+                       track_counts: bool = False,
+                       on_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Stream the write log into the keyed tables stored in ``folder`` until the
     log is consumed; returns the resulting keyed tables.
 
@@ -231,24 +273,50 @@ def stream_load_writes(spark: SparkSession, folder: str, root: str,
     paths = UpsertStreamPaths(root)
     log = read_write_log_stream(spark, log_folder or folder, log_glob, max_files_per_trigger)
     _run_to_end(start_upsert_stream(log, start, src.catalog(spark, folder), paths,
-                                    track_counts=track_counts))
+                                    track_counts=track_counts, on_batch=on_batch))
     return keyed_tables(start, paths)
 
 
-def stream_load_writes_query(spark: SparkSession, folder: str) -> DataFrame:
+def _run_location(spark: SparkSession, job: str) -> tuple[str, str]:
+    from kvtally.schema import DEFAULT_KEYSPACE
     from kvtally.session import run_dir
 
-    return stream_load_writes(spark, folder, run_dir(spark, "stream_load_writes"))
+    location = run_dir(spark, job)
+    return location, f"{DEFAULT_KEYSPACE}_{location.rsplit('/', 1)[-1][:12]}"
+
+
+def stream_load_writes_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into a keyspace holding the stored tables, publishing the
+    keyed tables after each batch; returns the published tables."""
+    from kvtally.sources import tables as src
+
+    location, db = _run_location(spark, "stream_load_writes")
+    catalog = src.catalog(spark, folder)
+    start = src.all_tables(src.number_table(spark, folder), src.family_tables(spark, folder))
+    ks = Keyspace(spark, f"{location}/keyspace", database=db)
+    ks.reset(catalog)
+    ks.replace_content(start, catalog)
+    paths = UpsertStreamPaths(f"{location}/stream")
+    stream_load_writes(spark, folder, paths.root,
+                       on_batch=publish_keyed_tables(ks, catalog, start, paths))
+    return ks.content()
 
 
 def stream_value_counts_per_table_query(spark: SparkSession, folder: str) -> DataFrame:
-    from kvtally.session import run_dir
+    """Stream the log with value counts tracked, publishing the counts after
+    each batch as a table; returns the published counts."""
     from kvtally.sources import tables as src
 
-    root = run_dir(spark, "stream_value_counts_per_table")
-    stream_load_writes(spark, folder, root, track_counts=True)
+    location, db = _run_location(spark, "stream_value_counts_per_table")
+    ks = Keyspace(spark, f"{location}/keyspace", database=db)
+    ks.create()
     start = src.all_tables(src.number_table(spark, folder), src.family_tables(spark, folder))
-    return value_counts_per_table(start, UpsertStreamPaths(root))
+    ks.replace_table("starting_counts", starting_counts(start))
+    paths = UpsertStreamPaths(f"{location}/stream")
+    publish = publish_value_counts(ks, "value_counts", ks.table("starting_counts"), paths)
+    publish(-1)   # the counts before any write, in case the log is empty
+    stream_load_writes(spark, folder, paths.root, track_counts=True, on_batch=publish)
+    return ks.table("value_counts")
 
 
 def _expected_sql() -> tuple[str, str]:

@@ -75,3 +75,29 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert as_multiset(u.keyed_tables(start, paths).collect()) == as_multiset(want)
     counts = u.value_counts_per_table(start, paths)
     assert sorted(r.cnt for r in counts.collect()) == [1, 1, 1, 1]
+
+
+def test_publish_steps_store_current_tables_and_counts(spark, scratch):
+    from kvtally.sources.keyspace import Keyspace
+
+    start, catalog = _setup(spark, scratch)
+    ks = Keyspace(spark, f"{scratch}/ks", database="stream_publish_ks")
+    ks.reset(catalog)
+    ks.replace_content(start, catalog)
+    ks.replace_table("starting_counts", u.starting_counts(start))
+    paths = u.UpsertStreamPaths(f"{scratch}/published")
+    keyed = u.publish_keyed_tables(ks, catalog, start, paths)
+    counts = u.publish_value_counts(ks, "value_counts", ks.table("starting_counts"), paths)
+
+    def both(batch_id):
+        keyed(batch_id)
+        counts(batch_id)
+
+    log = spark.readStream.schema(WRITES).parquet(f"{scratch}/log/part*")
+    u.start_upsert_stream(log, start, catalog, paths, on_batch=both).awaitTermination()
+    want = _expected(spark, start, catalog).collect()
+    assert as_multiset(ks.content().collect()) == as_multiset(want)
+    assert as_multiset(ks.table("num_arr1").collect()) == as_multiset(
+        [(k, v) for t, k, v in want if t == 1])
+    assert as_multiset(ks.table("value_counts").collect()) == as_multiset(
+        [(0, 3, 1), (1, 10, 1), (1, None, 1), (1, 4, 1)])
