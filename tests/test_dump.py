@@ -116,3 +116,22 @@ def test_later_statement_on_the_same_line_wins(spark):
     catalog = spark.createDataFrame([(1, "t1")], "table_id int, table_name string")
     got = dump_winners(good, catalog, "ks").collect()
     assert as_multiset(got) == as_multiset([(1, 1, 2), (1, 2, 9)])
+
+
+def test_line_numbers_survive_files_split_into_many_blocks(spark, scratch):
+    lines = [f"INSERT INTO ks.t{i % 3} (num_key, num_val) VALUES ({i}, {i * 7});"
+             for i in range(3000)]
+    for name in ("a.cql", "b.cql"):
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 10
+        df = dump_src.read_text_lines(spark, scratch)
+        got = sorted((r.file_name, r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set(key, old)
+    want = sorted((n, i + 1, s) for n in ("a.cql", "b.cql") for i, s in enumerate(lines))
+    assert got == want
