@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ from pyspark.sql import types as T
 from kvtally import schema as S
 
 ROOT_PROPERTY = "kvtally.content"
+CONTENT_TABLE_PROPERTY = "kvtally.content_table"
+
+# Lets a join on (table_id, num_key) use content bucketed by num_key alone as it
+# is; set only while the keyspace writes merged content, since session-wide it
+# would also let joins reuse a partitioning on table_id alone, one task per table.
+_PARTIAL_KEYS_CONF = "spark.sql.requireAllClusterKeysForCoPartition"
 
 _CONTENT_SCHEMA = T.StructType(
     S.KEYED_SCHEMA.fields + [T.StructField("table_id", T.IntegerType())])
@@ -47,20 +54,44 @@ def _run_statements(spark: SparkSession, statements: list[str]) -> None:
         list(pool.map(spark.sql, statements))
 
 
+@contextmanager
+def bucketed_joins(spark: SparkSession):
+    """Within the block, a join on ``(table_id, num_key)`` may read content
+    bucketed by ``num_key`` as it is, shuffling only the other side."""
+    old = spark.conf.get(_PARTIAL_KEYS_CONF, None)
+    spark.conf.set(_PARTIAL_KEYS_CONF, "false")
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(_PARTIAL_KEYS_CONF)
+        else:
+            spark.conf.set(_PARTIAL_KEYS_CONF, old)
+
+
 class Keyspace:
     """Keyed integer tables under one database of the session's catalog.
 
     ``location`` is a folder shared by the cluster; the keyspace keeps its
     catalog folder and every loaded version of its content under it.
     ``database`` is the catalog database, by default the keyspace name.
+
+    With ``buckets``, each version of the content is also a catalog table
+    bucketed by ``num_key`` into that many buckets (within the ``table_id``
+    folders).  A merge of writes into the content then joins against the
+    stored rows without shuffling them: only the writes are shuffled into the
+    buckets.  Choose ``buckets`` so that a bucket of the whole keyspace is a
+    few hundred megabytes.
     """
 
     def __init__(self, spark: SparkSession, location: str,
-                 name: str = S.DEFAULT_KEYSPACE, database: str | None = None):
+                 name: str = S.DEFAULT_KEYSPACE, database: str | None = None,
+                 buckets: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.name = name
         self.database = database or name
+        self.buckets = buckets
 
     # -- catalog ---------------------------------------------------------
 
@@ -82,9 +113,7 @@ class Keyspace:
         db = _quote(self.database)
         self.spark.sql(f"CREATE DATABASE {db} LOCATION '{self.location}/catalog'")
         content = self._new_content_dir()
-        empty = self.spark.createDataFrame([], _CONTENT_SCHEMA)
-        empty.write.mode("errorifexists").partitionBy("table_id").parquet(content)
-        self._set_root(content)
+        self._write_content(self.spark.createDataFrame([], _CONTENT_SCHEMA), content)
         if catalog is None:
             return
         _run_statements(self.spark, [
@@ -106,20 +135,46 @@ class Keyspace:
     def _new_content_dir(self) -> str:
         return f"{self.location}/content/{uuid.uuid4().hex}"
 
-    def _set_root(self, root: str) -> None:
-        self.spark.sql(f"ALTER DATABASE {_quote(self.database)} "
-                       f"SET DBPROPERTIES ('{ROOT_PROPERTY}' = '{root}')")
+    def _set_properties(self, **props: str) -> None:
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+        self.spark.sql(f"ALTER DATABASE {_quote(self.database)} SET DBPROPERTIES ({pairs})")
 
-    def content_root(self) -> str:
+    def _property(self, name: str) -> str | None:
         rows = self.spark.sql(
             f"DESCRIBE DATABASE EXTENDED {_quote(self.database)}").collect()
         for r in rows:
             if r[0] == "Properties":
                 for part in r[1].strip("()").split("), ("):
                     key, _, value = part.strip("()").partition(",")
-                    if key.strip() == ROOT_PROPERTY:
+                    if key.strip() == name:
                         return value.strip()
-        raise RuntimeError(f"keyspace {self.name} has no content")
+        return None
+
+    def content_root(self) -> str:
+        root = self._property(ROOT_PROPERTY)
+        if root is None:
+            raise RuntimeError(f"keyspace {self.name} has no content")
+        return root
+
+    def _write_content(self, rows: DataFrame, root: str) -> None:
+        out = rows.select("num_key", "num_val", "table_id")
+        if not self.buckets:
+            # Rebalancing by table lets adaptive execution give each task rows
+            # of one table, splitting large tables and merging small ones, so
+            # every folder gets a few files of the advisory size rather than
+            # one file per task and table.
+            (out.hint("rebalance", "table_id")
+             .write.mode("errorifexists").partitionBy("table_id").parquet(root))
+            self._set_properties(**{ROOT_PROPERTY: root, CONTENT_TABLE_PROPERTY: ""})
+            return
+        # One task per bucket, so each writes one file per table folder.
+        table = f"content_{root.rsplit('/', 1)[-1]}"
+        with bucketed_joins(self.spark):
+            (out.repartition(self.buckets, "num_key")
+             .write.mode("errorifexists").partitionBy("table_id")
+             .bucketBy(self.buckets, "num_key").sortBy("num_key")
+             .option("path", root).saveAsTable(f"{_quote(self.database)}.{_quote(table)}"))
+        self._set_properties(**{ROOT_PROPERTY: root, CONTENT_TABLE_PROPERTY: table})
 
     def replace_content(self, rows: DataFrame, catalog: DataFrame) -> None:
         """Make ``rows`` (``table_id, num_key, num_val``) the content of all tables.
@@ -128,18 +183,12 @@ class Keyspace:
         The tables are then repointed to the new folders.
         """
         root = self._new_content_dir()
-        # Rebalancing by table lets adaptive execution give each task rows of
-        # one table, splitting large tables and merging small ones, so every
-        # folder gets a few files of the advisory size rather than one file
-        # per task and table.
-        (rows.select("num_key", "num_val", "table_id").hint("rebalance", "table_id")
-         .write.mode("errorifexists").partitionBy("table_id").parquet(root))
+        self._write_content(rows, root)
         db = _quote(self.database)
         _run_statements(self.spark, [
             f"ALTER TABLE {db}.{_quote(row.table_name)} "
             f"SET LOCATION '{root}/table_id={row.table_id}'"
             for row in catalog.select("table_id", "table_name").collect()])
-        self._set_root(root)
 
     def insert(self, table_name: str, rows: DataFrame) -> None:
         """Append ``num_key, num_val`` rows to one table by name."""
@@ -166,9 +215,14 @@ class Keyspace:
         return self.spark.table(f"{_quote(self.database)}.{_quote(table_name)}")
 
     def content(self) -> DataFrame:
-        """All tables in one scan: ``table_id int, num_key bigint, num_val bigint``."""
-        root = self.content_root()
-        df = self.spark.read.schema(_CONTENT_SCHEMA).option("basePath", root).parquet(root)
+        """All tables in one scan: ``table_id int, num_key bigint, num_val bigint``
+        (a bucketed scan when the keyspace has ``buckets``)."""
+        table = self._property(CONTENT_TABLE_PROPERTY)
+        if table:
+            df = self.spark.table(f"{_quote(self.database)}.{_quote(table)}")
+        else:
+            root = self.content_root()
+            df = self.spark.read.schema(_CONTENT_SCHEMA).option("basePath", root).parquet(root)
         return df.select("table_id", "num_key", "num_val")
 
 

@@ -77,3 +77,49 @@ def test_refresh_reuses_stored_factorials_and_drops_gone_values(spark):
                                     "num_key bigint, num_val bigint")
     got = jobs.refreshed_factorials(stored, numbers).collect()
     assert as_multiset(got) == as_multiset([(5, "not-recomputed"), (6, "720"), (None, None)])
+
+
+def test_bucketed_keyspace_merges_without_shuffling_stored_rows(spark, scratch):
+    import datetime as dt
+
+    from kvtally.operators import writes
+    from kvtally.sources.keyspace import bucketed_joins
+
+    catalog = spark.createDataFrame([(0, "big_numbers1"), (1, "num_arr1")],
+                                    "table_id int, table_name string")
+    content = spark.createDataFrame([(t, k, k % 5) for t in (0, 1) for k in range(50)],
+                                    "table_id int, num_key bigint, num_val bigint")
+    t0 = dt.datetime(2026, 3, 1)
+    log = spark.createDataFrame(
+        [(1, "num_arr1", 3, 99, t0, t0), (2, "big_numbers1", 70, None, t0, t0),
+         (3, "nope", 1, 1, t0, t0)],
+        "write_id bigint, table_name string, num_key bigint, num_val bigint, "
+        "written_at timestamp, arrived_at timestamp")
+    plain = Keyspace(spark, f"{scratch}/plain", database="merge_plain_ks")
+    plain.reset(catalog)
+    plain.replace_content(content, catalog)
+    bucketed = Keyspace(spark, f"{scratch}/bucketed", database="merge_bucketed_ks", buckets=4)
+    bucketed.reset(catalog)
+    bucketed.replace_content(content, catalog)
+    assert as_multiset(bucketed.content().collect()) == as_multiset(content.collect())
+
+    winners = writes.last_writes(writes.good_writes(writes.resolve_tables(log, catalog)))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        with bucketed_joins(spark):
+            plan = writes.merge_into(bucketed.content(), winners)._jdf.queryExecution() \
+                .executedPlan().toString()
+    finally:
+        spark.conf.set(key, old)
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
+    assert "Exchange" not in lines[scan - 1]   # the stored rows are not shuffled
+    assert "Exchange hashpartitioning(num_key" in plan   # the writes are
+
+    a = jobs.upsert_writes_job(plain, log, catalog, f"{scratch}/w1").collect()
+    b = jobs.upsert_writes_job(bucketed, log, catalog, f"{scratch}/w2").collect()
+    assert as_multiset(a) == as_multiset(b)
+    assert (1, 3, 99) in {tuple(r) for r in b} and (0, 70, None) in {tuple(r) for r in b}
+    assert bucketed.table("num_arr1").count() == 50
