@@ -184,31 +184,34 @@ def reset_tables_query(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- dumps ------------------------------------------------------------------
 
-def read_insert_dump(lines: DataFrame, quarantine_path: str) -> DataFrame:
+def parse_dump_staged(lines: DataFrame, work: str) -> DataFrame:
+    """Parse numbered dump lines once into the table ``<work>/statements``
+    (partitioned by status) and return it; later steps read that table instead
+    of parsing again."""
+    path = f"{work}/statements"
+    dump_src.parse_dump(lines).write.mode("errorifexists").partitionBy("status").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
+def read_insert_dump(lines: DataFrame, work: str) -> DataFrame:
     """Rows of the well-formed INSERTs of numbered dump lines.
 
-    Statements are parsed once into a table under ``quarantine_path``'s parent
-    folder, partitioned by status; the quarantined statements (with file and
-    first line) stay there as a table, and the returned rows are read from it.
+    The quarantined statements, with file name, first line and reason, are
+    written as the table ``<work>/quarantine``.
     """
-    spark = lines.sparkSession
-    parsed_path = quarantine_path.rstrip("/") + "_statements"
-    dump_src.parse_dump(lines).write.mode("errorifexists").partitionBy("status").parquet(
-        parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    dump_src.quarantined(parsed).write.mode("errorifexists").parquet(quarantine_path)
+    parsed = parse_dump_staged(lines, work)
+    dump_src.quarantined(parsed).write.mode("errorifexists").parquet(f"{work}/quarantine")
     return dump_src.insert_rows(parsed)
 
 
 def read_insert_dump_query(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "read_insert_dump")
-    return read_insert_dump(src.dump_lines(spark, folder), f"{out}/quarantine")
+    return read_insert_dump(src.dump_lines(spark, folder), run_dir(spark, "read_insert_dump"))
 
 
 def dump_winners(rows: DataFrame, catalog: DataFrame, keyspace: str) -> DataFrame:
     """``table_id, num_key, num_val``: per table and key, the INSERT latest in
-    file order (file name, then statement number).  Rows of other keyspaces or unknown tables
-    are left out (see :func:`dump_rejects`)."""
+    file order (file name, then statement number).  Rows of other keyspaces or
+    unknown tables are left out (see :func:`dump_rejects`)."""
     names = broadcast_if_small(catalog.select(
         F.lower("table_name").alias("table_name"), "table_id"))
     known = rows.where(F.col("keyspace") == keyspace.lower()).join(names, "table_name", "inner")
@@ -237,11 +240,7 @@ def load_dump(lines: DataFrame, catalog: DataFrame, ks: Keyspace,
     and loaded with the last statement per table and key.  Returns the loaded
     content, ``table_id, num_key, num_val``.
     """
-    spark = lines.sparkSession
-    parsed_path = f"{work}/statements"
-    dump_src.parse_dump(lines).write.mode("errorifexists").partitionBy("status").parquet(
-        parsed_path)
-    parsed = spark.read.parquet(parsed_path)
+    parsed = parse_dump_staged(lines, work)
     good = parsed.where(F.col("status") == dump_src.STATUS_ROW)
     (dump_src.quarantined(parsed).unionByName(dump_rejects(good, catalog, ks.name))
      .write.mode("errorifexists").parquet(f"{work}/quarantine"))
@@ -266,11 +265,7 @@ def dump_quarantine(lines: DataFrame, catalog: DataFrame, keyspace: str,
 
     The statements are parsed once into a table under ``work``.
     """
-    spark = lines.sparkSession
-    parsed_path = f"{work}/statements"
-    dump_src.parse_dump(lines).write.mode("errorifexists").partitionBy("status").parquet(
-        parsed_path)
-    parsed = spark.read.parquet(parsed_path)
+    parsed = parse_dump_staged(lines, work)
     good = parsed.where(F.col("status") == dump_src.STATUS_ROW)
     return (dump_src.quarantined(parsed).unionByName(dump_rejects(good, catalog, keyspace))
             .select("file_name", "line_no", "reason"))
