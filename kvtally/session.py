@@ -15,18 +15,23 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
                   app_name: str = "kvtally") -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
     Adaptive query execution re-plans at each shuffle: it turns a join into a
     broadcast only when the measured size of one side is small, splits skewed
-    partitions of a sort-merge join, and merges tiny partitions.
+    partitions of a sort-merge join, and merges tiny partitions.  With
+    ``master=None`` the master comes from ``spark-submit``; with
+    ``shuffle_partitions=None`` the cluster's setting is kept.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
