@@ -597,7 +597,10 @@ VALIDATE_WRITES_SQL = RESOLVED_WRITES_SQL + """
 SELECT DISTINCT write_id, table_name, reason FROM resolved WHERE reason IS NOT NULL
 """
 
-LOAD_KEYED_SQL = RESOLVED_WRITES_SQL + "SELECT table_id, num_key, num_val, written_at FROM winners"
+# written_at as a plain UTC timestamp, the type Spark returns.
+LOAD_KEYED_SQL = RESOLVED_WRITES_SQL + """
+SELECT table_id, num_key, num_val, timezone('UTC', written_at) AS written_at FROM winners
+"""
 
 UPSERT_WRITES_SQL = RESOLVED_WRITES_SQL + """,
 stored AS (SELECT 0 AS table_id, num_key, num_val FROM big_numbers
