@@ -38,6 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kvtally import schema as S
 from kvtally.operators import writes
+from kvtally.session import shared_dir
 from kvtally.sources.keyspace import Keyspace
 
 
@@ -204,7 +205,11 @@ def publish_keyed_tables(ks: Keyspace, catalog: DataFrame, start: DataFrame,
     cost; :func:`keyed_tables` is always current."""
     def publish(batch_id: int) -> None:
         if (batch_id + 1) % every == 0:
-            ks.replace_content(keyed_tables(start, paths), catalog)
+            # The winners feed both sides of the merge; checkpoint them to the
+            # shared folder so the changes are aggregated once per publish.
+            shared_dir(start.sparkSession)
+            winners = changes(start.sparkSession, paths).checkpoint(eager=True)
+            ks.replace_content(writes.merge_into(start, winners), catalog)
     return publish
 
 
