@@ -324,7 +324,10 @@ def copy_keyspace(source: Keyspace, catalog: DataFrame, target: Keyspace,
     dump_path = f"{work}/dump"
     dump_sink.write_dump(dump_sink.insert_lines(source.content(), catalog, target.name),
                          dump_path)
-    lines = dump_src.read_text_lines(spark, dump_path)
+    # Number the dump's lines once; the statement parse reads them twice.
+    dump_src.read_text_lines(spark, dump_path).write.mode("errorifexists").parquet(
+        f"{work}/lines")
+    lines = spark.read.parquet(f"{work}/lines")
     copied = load_dump(lines, catalog, target, f"{work}/load")
     # One row per table on each side: small enough to compare on the driver.
     before = {r.table_id: (r.rows, r.checksum) for r in table_checksums(source.content()).collect()}
