@@ -5,9 +5,15 @@
     python -m kvtally counts     --tables FOLDER --out FOLDER
     python -m kvtally load-dump  --tables FOLDER --keyspace-dir FOLDER [--database NAME]
     python -m kvtally upsert     --tables FOLDER --keyspace-dir FOLDER [--database NAME]
+    python -m kvtally stream     --tables FOLDER --log-dir FOLDER --keyspace-dir FOLDER
+                                 [--trigger 30 seconds] [--publish-every N]
 
 ``--tables`` is a folder of the stored tables as Parquet (big_numbers,
 num_arrays, num_tables, num_writes, dump_lines).  Output folders are replaced.
+``stream`` applies the write-log files arriving in ``--log-dir`` to a keyspace
+loaded from ``--tables``, publishing the keyed tables every ``--publish-every``
+batches; it runs until stopped, and a restart with the same
+``--keyspace-dir`` resumes after the last committed batch.
 Under ``spark-submit`` the cluster's master and settings are used; ``--master``
 sets one for a run outside it.
 """
@@ -24,20 +30,29 @@ from kvtally.sources.keyspace import Keyspace
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="kvtally")
-    parser.add_argument("job", choices=["run-all", "factorials", "counts", "load-dump", "upsert"])
+    parser.add_argument("job", choices=["run-all", "factorials", "counts", "load-dump", "upsert",
+                                        "stream"])
     parser.add_argument("--tables", required=True)
     parser.add_argument("--out")
     parser.add_argument("--keyspace-dir")
     parser.add_argument("--database", default="lab2db")
     parser.add_argument("--master")
+    parser.add_argument("--log-dir")
+    parser.add_argument("--trigger", default="30 seconds")
+    parser.add_argument("--publish-every", type=int, default=1)
     args = parser.parse_args(argv)
 
     spark = build_session(args.master, shuffle_partitions=None)
     folder = args.tables
     if args.job in ("run-all", "factorials", "counts") and not args.out:
         parser.error("--out is required for this job")
-    if args.job in ("load-dump", "upsert") and not args.keyspace_dir:
+    if args.job in ("load-dump", "upsert", "stream") and not args.keyspace_dir:
         parser.error("--keyspace-dir is required for this job")
+    if args.job == "stream":
+        if not args.log_dir:
+            parser.error("--log-dir is required for this job")
+        run_stream(spark, folder, args)
+        return
 
     if args.job == "run-all":
         result = jobs.run_all(src.number_table(spark, folder), src.family_tables(spark, folder),
@@ -60,5 +75,24 @@ def main(argv: list[str] | None = None) -> None:
     spark.stop()
 
 
+def run_stream(spark, folder: str, args: argparse.Namespace) -> None:
+    from kvtally.streaming import upserts as u
+
+    catalog = src.catalog(spark, folder)
+    start = src.all_tables(src.number_table(spark, folder), src.family_tables(spark, folder))
+    ks = Keyspace(spark, f"{args.keyspace_dir}/keyspace", database=args.database)
+    paths = u.UpsertStreamPaths(f"{args.keyspace_dir}/stream")
+    if not ks.exists():
+        ks.reset(catalog)
+    # Publish what the earlier runs applied (nothing on a first start) before
+    # resuming, so the keyspace is current from the start.
+    u.publish_keyed_tables(ks, catalog, start, paths)(-1)
+    query = u.start_upsert_stream(
+        u.read_write_log_stream(spark, args.log_dir), start, catalog, paths,
+        available_now=False, processing_time=args.trigger, track_counts=False,
+        on_batch=u.publish_keyed_tables(ks, catalog, start, paths, every=args.publish_every))
+    query.awaitTermination()
+
+
 if __name__ == "__main__":
     main()

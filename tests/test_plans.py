@@ -21,7 +21,6 @@ def test_factorial_runs_after_the_final_distinct(spark, data_dir):
 
 def test_family_counts_need_one_shuffle_and_no_python(spark, data_dir):
     df = fam.value_counts_per_table(src.family_tables(spark, f"{data_dir}/sf0.001"))
-    df.explain()
     plan = _plan(df)
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan
