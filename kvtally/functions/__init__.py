@@ -1,0 +1 @@
+"""Column functions: exact factorials and the text forms of results."""

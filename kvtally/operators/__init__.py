@@ -1,0 +1 @@
+"""DataFrame operators: the number table, per-table aggregates, the write log, sketches."""

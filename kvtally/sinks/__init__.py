@@ -1,0 +1 @@
+"""Writing results as text lines and tables as INSERT dumps."""

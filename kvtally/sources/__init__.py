@@ -1,0 +1 @@
+"""Reading stored tables, dump files and keyspaces, and generating seeded tables."""

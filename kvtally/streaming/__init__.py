@@ -1,0 +1 @@
+"""The write log applied as a Structured Streaming job."""
