@@ -42,25 +42,32 @@ def _expected(spark, start, catalog):
 def test_stream_equals_batch_upsert_across_restarts(spark, scratch):
     start, catalog = _setup(spark, scratch)
     paths = u.UpsertStreamPaths(f"{scratch}/stream")
-    for i in range(len(BATCHES)):
-        # Each run sees one more file and resumes after the last committed batch.
-        log = u.read_write_log_stream(spark, f"{scratch}/log/part{i}")
-        query = u.start_upsert_stream(log, start, catalog,
-                                      u.UpsertStreamPaths(f"{scratch}/stream{i}"))
-        query.awaitTermination()
-    log = spark.readStream.schema(WRITES).parquet(f"{scratch}/log/part*")
-    for _ in range(2):
-        query = u.start_upsert_stream(log, start, catalog, paths)
-        query.awaitTermination()
+    log_dir = f"{scratch}/arriving"
+
+    def arrive(i):
+        spark.read.parquet(f"{scratch}/log/part{i}").write.mode("append").parquet(log_dir)
+
+    # Two files arrive, the stream runs and stops; the third arrives and the
+    # stream resumes from its checkpoint, one file per micro-batch.
+    arrive(0)
+    arrive(1)
+    log = u.read_write_log_stream(spark, log_dir, max_files_per_trigger=1)
+    u.start_upsert_stream(log, start, catalog, paths).awaitTermination()
+    arrive(2)
+    log = u.read_write_log_stream(spark, log_dir, max_files_per_trigger=1)
+    u.start_upsert_stream(log, start, catalog, paths).awaitTermination()
+    assert spark.read.parquet(paths.changes).select("batch_id").distinct().count() == 3
+
     want = _expected(spark, start, catalog).collect()
     assert as_multiset(u.keyed_tables(start, paths).collect()) == as_multiset(want)
     counts = u.value_counts_per_table(start, paths).collect()
     assert as_multiset(counts) == as_multiset([(0, 3, 1), (1, 10, 1), (1, None, 1), (1, 4, 1)])
+    assert [(r.write_id, r.reason) for r in u.quarantined(spark, paths).collect()] == [
+        (5, "unknown_table")]
     light = u.UpsertStreamPaths(f"{scratch}/light")
+    log = spark.readStream.schema(WRITES).parquet(f"{scratch}/log/part*")
     u.start_upsert_stream(log, start, catalog, light, track_counts=False).awaitTermination()
     assert as_multiset(u.keyed_tables(start, light).collect()) == as_multiset(want)
-    assert [(r.write_id, r.reason) for r in u.quarantined(spark, paths).collect()] == [
-        (5, "unknown_table")]
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
