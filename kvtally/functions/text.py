@@ -45,3 +45,8 @@ def insert_statement(keyspace: str, table_name: Column | str,
         F.lit(f"INSERT INTO {keyspace}."), _c(table_name),
         F.lit(" (num_key, num_val) VALUES ("), _or_null(num_key), F.lit(", "),
         _or_null(num_val), F.lit(");"))
+
+
+def trim_space(c: Column | str) -> Column:
+    """A string without white space of any kind at its ends."""
+    return F.btrim(_c(c), F.lit(" \t\n\r\f\v"))

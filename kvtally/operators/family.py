@@ -31,7 +31,7 @@ def factorial_table_per_table(family: DataFrame,
     distinct ``(table_id, num_val)`` pairs with a null-safe key.
     """
     pairs = family.select("table_id", "num_val").distinct()
-    facts = factorials_of(family.select("num_val").distinct(), max_n)
+    facts = factorials_of(pairs.select("num_val").distinct(), max_n)
     joined = pairs.join(facts, pairs["num_val"].eqNullSafe(facts["num_val"]), "left")
     return joined.select(pairs["table_id"], pairs["num_val"], facts["factorial"])
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvtally.plans.broadcast import broadcast_if_small
+from kvtally.functions.text import trim_space
 
 REASON_NO_KEY = "no_key"
 REASON_UNKNOWN_TABLE = "unknown_table"
@@ -27,9 +27,8 @@ REASON_UNKNOWN_TABLE = "unknown_table"
 def resolve_tables(writes: DataFrame, catalog: DataFrame) -> DataFrame:
     """The write log with ``table_id`` (null for an unknown table) and ``reason``
     (null for a good write)."""
-    names = broadcast_if_small(catalog.select(
-        F.lower(F.trim("table_name")).alias("_table"), "table_id"))
-    tagged = writes.withColumn("_table", F.lower(F.trim("table_name")))
+    names = catalog.select(F.lower(trim_space("table_name")).alias("_table"), "table_id")
+    tagged = writes.withColumn("_table", F.lower(trim_space("table_name")))
     joined = tagged.join(names, "_table", "left").drop("_table")
     reason = (F.when(F.col("num_key").isNull(), F.lit(REASON_NO_KEY))
               .when(F.col("table_id").isNull(), F.lit(REASON_UNKNOWN_TABLE)))

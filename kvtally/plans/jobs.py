@@ -28,7 +28,6 @@ from kvtally.sources import dump as dump_src
 from kvtally.sources import tables as src
 from kvtally.sources.keyspace import Keyspace, scan_table
 from kvtally.plans import queries as q
-from kvtally.plans.broadcast import broadcast_if_small
 
 
 def _staged(df: DataFrame) -> DataFrame:
@@ -102,10 +101,10 @@ def run_all_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_text_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The factorial table written as lines into a new folder, gathered into one file."""
+    """The factorial table written as lines into a new folder."""
     out = run_dir(spark, "write_text")
     facts = values.factorial_table(src.number_table(spark, folder))
-    return write_factorial_lines(facts, out, overwrite=False, single_file=True)
+    return write_factorial_lines(facts, out, overwrite=False)
 
 
 def write_text_per_table_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,8 +211,8 @@ def dump_winners(rows: DataFrame, catalog: DataFrame, keyspace: str) -> DataFram
     """``table_id, num_key, num_val``: per table and key, the INSERT latest in
     file order (file name, then statement number).  Rows of other keyspaces or
     unknown tables are left out (see :func:`dump_rejects`)."""
-    names = broadcast_if_small(catalog.select(
-        F.lower("table_name").alias("table_name"), "table_id"))
+    names = catalog.select(
+        F.lower("table_name").alias("table_name"), "table_id")
     known = rows.where(F.col("keyspace") == keyspace.lower()).join(names, "table_name", "inner")
     last = F.max(F.struct("file_name", "stmt", "num_val")).alias("w")
     return (known.groupBy("table_id", "num_key").agg(last)
@@ -222,7 +221,7 @@ def dump_winners(rows: DataFrame, catalog: DataFrame, keyspace: str) -> DataFram
 
 def dump_rejects(rows: DataFrame, catalog: DataFrame, keyspace: str) -> DataFrame:
     """Well-formed INSERTs that name another keyspace or a table not in the catalog."""
-    names = broadcast_if_small(catalog.select(F.lower("table_name").alias("table_name")))
+    names = catalog.select(F.lower("table_name").alias("table_name"))
     other = rows.where(F.col("keyspace") != keyspace.lower())
     unknown = rows.where(F.col("keyspace") == keyspace.lower()).join(
         names, "table_name", "left_anti")
@@ -431,7 +430,7 @@ def refresh_factorial_table(ks: Keyspace, writes_log: DataFrame, catalog: DataFr
 
     ``ks`` holds the number table and its factorial table (``factorials``).
     The winning writes to the number table are merged into it (the merged
-    table replaces the stored one), then the factorial table is refreshed from
+    table replaces the stored one, all other tables keep their rows), then the factorial table is refreshed from
     the merged values and replaces the stored one.  Writes to other tables do
     not matter here; bad writes go to ``<work>/quarantine``.  Returns the
     refreshed factorial table.
@@ -443,9 +442,9 @@ def refresh_factorial_table(ks: Keyspace, writes_log: DataFrame, catalog: DataFr
      .where(F.col("table_id") == S.NUMBER_TABLE_ID)
      .write.mode("errorifexists").parquet(winners_path))
     winners = ks.spark.read.parquet(winners_path)
-    number_catalog = catalog.where(F.col("table_id") == S.NUMBER_TABLE_ID)
-    current = ks.content().where(F.col("table_id") == S.NUMBER_TABLE_ID)
-    ks.replace_content(writes.merge_into(current, winners), number_catalog)
+    # the content of all tables is replaced together, so the family is carried over
+    stored = catalog.where(F.lower("table_name").isin(ks.table_names()))
+    ks.replace_content(writes.merge_into(ks.content(), winners), stored)
     refreshed = refreshed_factorials(ks.table(FACTORIAL_TABLE), ks.table(S.NUMBER_TABLE))
     ks.replace_table(FACTORIAL_TABLE, refreshed)
     return ks.table(FACTORIAL_TABLE)
@@ -528,7 +527,6 @@ dump_rows AS (
 DUMP_QUARANTINE_SQL = DUMP_ROWS_SQL + """
 SELECT file_name, line_no,
        CASE WHEN word <> 'insert' THEN 'not_an_insert'
-            WHEN segments > 64 THEN 'too_long'
             WHEN NOT terminated THEN 'unterminated'
             WHEN NOT ok THEN 'malformed'
             ELSE 'number_out_of_range' END AS reason

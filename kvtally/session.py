@@ -44,21 +44,18 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir``.
+    """The session's checkpoint folder, which all executors share.
 
-    When the setting is unset and Spark runs in local mode, one machine is the
-    whole cluster, so a fresh local folder is created and set.  On a cluster the
-    setting must be given: a machine-local folder would not be visible to the
-    executors, and the function raises instead of guessing.
+    ``spark.checkpoint.dir`` names it when the session starts.  Where it is unset
+    and Spark runs in local mode, one machine is the whole cluster, so a fresh
+    local folder is used.  On a cluster the function raises an error instead,
+    because the executors would not see such a folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="kvtally-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvtally.functions.text import insert_statement
-from kvtally.plans.broadcast import broadcast_if_small
 
 
 def insert_lines(tables: DataFrame, catalog: DataFrame, keyspace: str) -> DataFrame:
     """``line``: one ``INSERT INTO <keyspace>.<table> (num_key, num_val) VALUES (k, v);``
     per row of ``tables`` (``table_id, num_key, num_val``), named through ``catalog``."""
-    names = broadcast_if_small(catalog.select("table_id", "table_name"))
+    names = catalog.select("table_id", "table_name")
     return tables.join(names, "table_id", "inner").select(
         insert_statement(keyspace, F.col("table_name")).alias("line"))
 

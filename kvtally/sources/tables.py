@@ -26,7 +26,10 @@ def read_table(spark: SparkSession, folder: str, name: str,
     cols = []
     for field in struct.fields:
         c = F.col(field.name)
-        if df.schema[field.name].dataType != field.dataType:
+        found = df.schema[field.name].dataType
+        if isinstance(field.dataType, T.IntegralType) and not isinstance(found, T.IntegralType):
+            raise TypeError(f"{name}.{field.name} holds {found.simpleString()}, not whole numbers")
+        if found != field.dataType:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
     return df.select(*cols)

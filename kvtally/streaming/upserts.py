@@ -78,6 +78,22 @@ def read_write_log_stream(spark: SparkSession, folder: str, file_glob: str | Non
     return reader.parquet(folder)
 
 
+def write_log_files(spark: SparkSession, folder: str) -> tuple[str, str | None]:
+    """Where a file stream finds the ``num_writes`` table of ``folder``: a folder and a name pattern.
+
+    A stored table is a folder of part files, or one file, which a stream can
+    only reach through the folder above it.  A missing table raises an error, as
+    a stream over no files would end without having applied anything.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/num_writes.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(f"no write log at {path}")
+    if files.getFileStatus(path).isDirectory():
+        return str(path), None
+    return folder, "num_writes.parquet"
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -261,7 +277,7 @@ def _run_to_end(query: StreamingQuery) -> None:
 
 
 def stream_load_writes(spark: SparkSession, folder: str, root: str,
-                       log_folder: str | None = None, log_glob: str | None = "num_writes.parquet",
+                       log_folder: str | None = None, log_glob: str | None = None,
                        max_files_per_trigger: int | None = None,
                        track_counts: bool = False,
                        on_batch: Callable[[int], None] | None = None) -> DataFrame:
@@ -276,7 +292,9 @@ def stream_load_writes(spark: SparkSession, folder: str, root: str,
 
     start = src.all_tables(src.number_table(spark, folder), src.family_tables(spark, folder))
     paths = UpsertStreamPaths(root)
-    log = read_write_log_stream(spark, log_folder or folder, log_glob, max_files_per_trigger)
+    if log_folder is None:
+        log_folder, log_glob = write_log_files(spark, folder)
+    log = read_write_log_stream(spark, log_folder, log_glob, max_files_per_trigger)
     _run_to_end(start_upsert_stream(log, start, src.catalog(spark, folder), paths,
                                     track_counts=track_counts, on_batch=on_batch))
     return keyed_tables(start, paths)

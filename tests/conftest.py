@@ -10,7 +10,7 @@ import tempfile
 import duckdb
 import pytest
 
-from kvtally.session import build_session
+from kvtally.session import build_session, shared_dir
 
 TABLES = ["big_numbers", "num_arrays", "num_writes", "num_tables", "dump_lines"]
 
@@ -19,8 +19,7 @@ TABLES = ["big_numbers", "num_arrays", "num_writes", "num_tables", "dump_lines"]
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app_name="kvtally-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kvtally-tests-"))
+    shared_dir(session)
     yield session
     session.stop()
 

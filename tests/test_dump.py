@@ -1,5 +1,8 @@
 """Reading and writing INSERT dumps."""
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,7 +85,7 @@ def test_text_lines_are_numbered_in_file_order(spark, scratch):
         fh.write("\n".join(lines) + "\n")
     got = dump_src.read_text_lines(spark, path).collect()
     assert sorted((r.line_no, r.line) for r in got) == list(enumerate(lines, 1))
-    assert {r.file_name for r in got} == {"f.txt"}
+    assert {r.file_name.rsplit("/", 1)[1] for r in got} == {"f.txt"}
 
 
 def test_dump_round_trip(spark, scratch):
@@ -130,8 +133,36 @@ def test_line_numbers_survive_files_split_into_many_blocks(spark, scratch):
     try:
         assert spark.read.text(scratch).rdd.getNumPartitions() > 10
         df = dump_src.read_text_lines(spark, scratch)
-        got = sorted((r.file_name, r.line_no, r.line) for r in df.collect())
+        got = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in df.collect())
     finally:
         spark.conf.set(key, old)
     want = sorted((n, i + 1, s) for n in ("a.cql", "b.cql") for i, s in enumerate(lines))
     assert got == want
+
+
+def test_blank_lines_and_tabs_do_not_matter(spark):
+    lines = _lines(spark, ["\t-- a comment; with a semicolon", "INSERT INTO ks.t1 (num_key, num_val)",
+                           *["\t"] * 70, *["--"] * 70, "\tVALUES\t(1,", *["\t "] * 70, "2\t)\t;"])
+    parsed = dump_src.parse_dump(lines, 16)
+    assert as_multiset(dump_src.insert_rows(parsed).collect()) == as_multiset([("d.cql", 2, "t1", 1, 2)])
+    assert dump_src.quarantined(parsed).count() == 0
+
+
+def test_long_statements_are_read_and_unended_ones_reported_by_their_first_line(spark):
+    words = "INSERT INTO ks . t1 ( num_key , num_val ) VALUES ( 1 , 2 ) ;".split()
+    apart = [line for word in words for line in (word, " ")]
+    unended = [f"INSERT INTO ks.t1 (num_key, num_val) VALUES ({i}, 1)" for i in range(5000)]
+    parsed = dump_src.parse_dump(_lines(spark, apart + unended), 100)
+    assert as_multiset(dump_src.insert_rows(parsed).collect()) == as_multiset([("d.cql", 1, "t1", 1, 2)])
+    bad = dump_src.quarantined(parsed).collect()
+    assert [(r.line_no, r.reason, r.text) for r in bad] == [(len(apart) + 1, "unterminated", unended[0])]
+
+
+def test_files_of_one_name_in_two_folders_are_kept_apart(spark, scratch):
+    for i, folder in enumerate(("a", "b")):
+        spark.createDataFrame([(f"INSERT INTO ks.t1 (num_key, num_val)\nVALUES ({i}, 7);",)], "value string").coalesce(
+            1).write.text(f"{scratch}/{folder}")
+        os.rename(glob.glob(f"{scratch}/{folder}/part-*")[0], f"{scratch}/{folder}/dump.cql")
+    parsed = dump_src.parse_dump(dump_src.read_text_lines(spark, f"{scratch}/*/dump.cql"))
+    got = dump_src.insert_rows(parsed).select("num_key", "num_val").collect()
+    assert as_multiset(got) == as_multiset([(0, 7), (1, 7)])

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from kvtally.plans import jobs
+from kvtally.operators import values
 from kvtally.sinks import text
 from kvtally.sources.keyspace import Keyspace, scan_table
 from tests.conftest import as_multiset
@@ -123,3 +124,18 @@ def test_bucketed_keyspace_merges_without_shuffling_stored_rows(spark, scratch):
     assert as_multiset(a) == as_multiset(b)
     assert (1, 3, 99) in {tuple(r) for r in b} and (0, 70, None) in {tuple(r) for r in b}
     assert bucketed.table("num_arr1").count() == 50
+
+
+def test_refreshing_factorials_keeps_the_other_tables(spark, scratch):
+    columns = "table_id int, num_key bigint, num_val bigint"
+    catalog = spark.createDataFrame([(0, "big_numbers1"), (1, "num_arr1")], "table_id int, table_name string")
+    ks = jobs.store_keyspace(spark, f"{scratch}/ks", catalog, spark.createDataFrame([(0, 1, 3), (1, 1, 9)], columns),
+                             "refresh_keeps_ks")
+    ks.replace_table(jobs.FACTORIAL_TABLE, values.factorial_table(ks.table("big_numbers1")))
+    log = spark.createDataFrame(
+        [(1, "\tBIG_numbers1\n", 2, 4), (2, "num_arr1\t", 2, 5)], "write_id bigint, table_name string, num_key bigint, num_val bigint",
+    ).selectExpr("*", "timestamp'2026-03-01' written_at", "timestamp'2026-03-01' arrived_at")
+    refreshed = jobs.refresh_factorial_table(ks, log, catalog, f"{scratch}/first")
+    assert as_multiset(refreshed.collect()) == as_multiset([(3, "6"), (4, "24")])
+    got = jobs.upsert_writes_job(ks, log, catalog, f"{scratch}/second").select("table_id", "num_key", "num_val")
+    assert as_multiset(got.collect()) == as_multiset([(0, 1, 3), (0, 2, 4), (1, 1, 9), (1, 2, 5)])

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from kvtally.operators import writes
 from kvtally.streaming import upserts as u
 from tests.conftest import as_multiset
@@ -108,3 +110,25 @@ def test_publish_steps_store_current_tables_and_counts(spark, scratch):
         [(k, v) for t, k, v in want if t == 1])
     assert as_multiset(ks.table("value_counts").collect()) == as_multiset(
         [(0, 3, 1), (1, 10, 1), (1, None, 1), (1, 4, 1)])
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_the_stored_write_log_is_read_whole(spark, scratch, as_folder):
+    start, catalog = _setup(spark, scratch)
+    folder = f"{scratch}/tables"
+    start.where("table_id = 0").drop("table_id").write.parquet(f"{folder}/big_numbers.parquet")
+    start.where("table_id > 0").write.parquet(f"{folder}/num_arrays.parquet")
+    spark.createDataFrame([(0, "big_numbers1", "lab2db", "numbers", 7, _t(0)), (1, "num_arr1", "lab2db", "array", 4, _t(0))],
+                          "table_id int, table_name string, keyspace string, kind string, value_bits int, "
+                          "created_at timestamp").write.parquet(f"{folder}/num_tables.parquet")
+    with pytest.raises(FileNotFoundError):
+        u.stream_load_writes(spark, folder, f"{scratch}/none")
+    log = spark.createDataFrame([r for rows in BATCHES for r in rows], WRITES)
+    if as_folder:
+        log.repartition(3).write.parquet(f"{folder}/num_writes.parquet")
+    else:
+        log.toPandas().astype({"num_val": "Int64"}).to_parquet(
+            f"{folder}/num_writes.parquet", coerce_timestamps="us")
+    got = u.stream_load_writes(spark, folder, f"{scratch}/stream").select("table_id", "num_key", "num_val")
+    want = _expected(spark, start, catalog).select("table_id", "num_key", "num_val")
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
