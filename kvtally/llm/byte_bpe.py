@@ -178,7 +178,7 @@ class BytePairEncoder:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-_encoders: dict[int, BytePairEncoder] = {}
+_encoders: dict[str, BytePairEncoder] = {}  # by vocabulary; a Python worker keeps the last one
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, ranks_path: str, *, keep_ids: bool = True) -> DataFrame:
@@ -194,10 +194,10 @@ def encode_documents(spark: SparkSession, docs: DataFrame, ranks_path: str, *, k
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.disable()  # the remembered ids form no cycles, and scanning them takes longer than encoding
-        encoder = _encoders.get(ranks.id)
+        encoder = _encoders.get(ranks_path)
         if encoder is None:
             _encoders.clear()
-            encoder = _encoders[ranks.id] = BytePairEncoder(ranks.value)
+            encoder = _encoders[ranks_path] = BytePairEncoder(ranks.value)
         names = [str(i) for i in range(len(encoder.tokens))]
         for batch in batches:
             for rows in row_chunks(batch, chunk_bytes=32_000_000):
