@@ -186,18 +186,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_characters: in
     drops = (own.join(repeated, "line_hash")
              .filter(F.col("near") | (F.coalesce("doc_id", F.lit((1 << 63) - 1)) > F.col("first_doc")))
              .groupBy(F.col("doc_id").alias("drop_id")).agg(F.collect_set("line_hash").alias("drop_lines")))
+
+    def reduced(own: Column) -> Column:
+        kept = F.filter(F.arrays_zip(own["lines"], own["hashes"]), lambda x, i: x["hashes"].isNull() | (
+            (F.array_position(own["hashes"], x["hashes"]) == i + 1)
+            & ~F.coalesce(F.array_contains(own["drop"], x["hashes"]), F.lit(False))))
+        return F.struct(F.transform(kept, lambda x: x["lines"]).alias("kept"), F.size(own["lines"]).alias("lines"))
+
     lines = F.split("text", "\n")
     hashes = F.transform(lines, lambda x: F.when(F.length(x) >= min_characters, F.xxhash64(x)))
-    numbered = F.arrays_zip(lines.alias("line"), hashes.alias("hash"))
-    first = F.filter(numbered, lambda x, i: x["hash"].isNull() | (
-        (F.array_position(F.col("line_hashes"), x["hash"]) == i + 1)
-        & ~F.coalesce(F.array_contains("drop_lines", x["hash"]), F.lit(False))))
-    kept = F.transform(first, lambda x: x["line"])
-    return (docs.join(drops, F.col("doc_id").eqNullSafe(F.col("drop_id")), "left")
-            .withColumn("line_hashes", hashes).withColumn("kept_lines", kept)
-            .select(*[F.array_join("kept_lines", "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns],
-                    F.greatest(F.size(lines), F.lit(0)).alias("lines"),
-                    F.greatest(F.size(lines) - F.size("kept_lines"), F.lit(0)).alias("lines_dropped")))
+    # a one-element array gives a text's lines and hashes a name, so that they are computed once for all lines
+    found = F.transform(F.array(F.struct(lines.alias("lines"), hashes.alias("hashes"), F.col("drop_lines").alias("drop"))),
+                        reduced)[0]
+    result = F.transform(F.array(found), lambda r: F.struct(
+        F.array_join(r["kept"], "\n").alias("text"), F.greatest(r["lines"], F.lit(0)).alias("lines"),
+        F.greatest(r["lines"] - F.size(r["kept"]), F.lit(0)).alias("lines_dropped")))
+    joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("drop_id")), "left")
+    others = [F.col(c) for c in docs.columns if c != "text"]
+    return (joined.select(*others, F.inline(result).alias("text", "lines", "lines_dropped"))
+            .select(*docs.columns, "lines", "lines_dropped"))
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
