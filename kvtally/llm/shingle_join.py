@@ -5,7 +5,8 @@ threshold.  Three steps keep the work in proportion to the documents:
 
 1. Documents with equal sets become one.
 2. Two sets that differ in at most d shingles agree in at least one of d + 1
-   parts, when shingles are dealt to parts by a hash.  Documents that share a
+   parts, when shingles are dealt to parts by a hash.  A few more parts make sure
+   that one of those has shingles.  Documents that share a
    whole part meet in one neighbourhood; all others are never compared.
 3. Within a neighbourhood, each document searches an inverted index for those
    that share enough shingles with it: short lists are merged, long ones are
@@ -83,8 +84,10 @@ class PartKeys:
             # union - shared <= (100 - percent) % of the union, and union + shared <= 2 * top
             differ = 2 * self.tops[number] * (100 - self.percent) // (100 + self.percent)
             if differ == 0:
-                break  # only equal sets are similar
-            parts, salt = differ + 1, np.array([number], np.uint64)
+                continue  # only equal sets are similar
+            # sets agree in more parts than may stay empty, so in one that has shingles
+            spare = (differ + 1) // 8 + 1
+            parts, salt = differ + 1 + spare, np.array([number], np.uint64)
             for attempt in range(16):
                 salt = mix(salt + np.uint64(parts + 1))
                 dealt = mix(shingles ^ salt)
@@ -92,10 +95,10 @@ class PartKeys:
                 used, first = np.unique(part[order], return_index=True)
                 sums = np.add.reduceat(mix(dealt)[order], first)
                 keys.append(mix(sums + mix(used + salt)))
-                if len(used) == parts:
+                if len(used) >= parts - spare:
                     break
-                # The only part that two sets agree in may be an empty one.  Both sets then
-                # see it empty, and both deal their shingles out once more.
+                # All parts that two sets agree in may be empty ones.  Both sets then see
+                # more empty parts than the spare ones, and both deal their shingles out again.
             else:
                 keys.append(mix(salt + np.uint64(parts + 2)))
         return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
