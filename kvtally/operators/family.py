@@ -31,9 +31,9 @@ def factorial_table_per_table(family: DataFrame,
     distinct ``(table_id, num_val)`` pairs with a null-safe key.
     """
     pairs = family.select("table_id", "num_val").distinct()
-    facts = factorials_of(pairs.select("num_val").distinct(), max_n)
-    joined = pairs.join(facts, pairs["num_val"].eqNullSafe(facts["num_val"]), "left")
-    return joined.select(pairs["table_id"], pairs["num_val"], facts["factorial"])
+    facts = factorials_of(pairs.select("num_val").distinct(), max_n).withColumnRenamed("num_val", "value")
+    joined = pairs.join(facts, F.col("num_val").eqNullSafe(F.col("value")), "left")
+    return joined.select("table_id", "num_val", "factorial")
 
 
 def missing_values_per_table(family: DataFrame, low: int = 0, high: int = 15) -> DataFrame:
