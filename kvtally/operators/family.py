@@ -76,7 +76,20 @@ def table_profile(tables: DataFrame, catalog: DataFrame) -> DataFrame:
     scan is first reduced to counts per ``(table_id, num_val)``; only that small
     result meets the catalog.
     """
-    counts = value_counts_per_table(tables)
+    return _profile(value_counts_per_table(tables), catalog, {"out_of_range": "cnt"})
+
+
+def table_profile_with_origin(merged: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`table_profile` and ``written_out_of_range``: the out-of-range values
+    of rows whose ``written`` is true."""
+    counts = merged.groupBy("table_id", "num_val").agg(
+        F.count(F.lit(1)).alias("cnt"), F.count_if("written").alias("written"))
+    return _profile(counts, catalog, {"out_of_range": "cnt", "written_out_of_range": "written"})
+
+
+def _profile(counts: DataFrame, catalog: DataFrame, outside_counts: dict[str, str]) -> DataFrame:
+    """The profile from counts per value; each entry of ``outside_counts`` adds up one
+    of their columns over the values outside a table's width."""
     bits = catalog.select("table_id", "value_bits")
     top = F.expr("shiftleft(CAST(1 AS BIGINT), value_bits) - 1")
     outside = F.col("num_val").isNotNull() & ((F.col("num_val") < 0) | (F.col("num_val") > top))
@@ -87,7 +100,7 @@ def table_profile(tables: DataFrame, catalog: DataFrame) -> DataFrame:
                   F.count("num_val").alias("distinct_vals"),
                   F.min("num_val").alias("min_val"),
                   F.max("num_val").alias("max_val"),
-                  F.sum(F.when(outside, F.col("cnt"))).alias("out_of_range")))
+                  *[F.sum(F.when(outside, F.col(of))).alias(name) for name, of in outside_counts.items()]))
     zero = F.lit(0).cast("long")
     return (catalog.select("table_id").join(stats, "table_id", "left")
             .select("table_id",
@@ -96,4 +109,4 @@ def table_profile(tables: DataFrame, catalog: DataFrame) -> DataFrame:
                     F.coalesce("distinct_vals", zero).cast("long").alias("distinct_vals"),
                     F.col("min_val").cast("long").alias("min_val"),
                     F.col("max_val").cast("long").alias("max_val"),
-                    F.coalesce("out_of_range", zero).cast("long").alias("out_of_range")))
+                    *[F.coalesce(name, zero).cast("long").alias(name) for name in outside_counts]))

@@ -3,7 +3,9 @@
 import pytest
 
 from kvtally.plans import jobs as j
+from kvtally.plans import log_queries as l
 from kvtally.plans import queries as q
+from kvtally.streaming import quarantine as b
 from kvtally.streaming import upserts as u
 from tests.conftest import assert_same_as_sql
 
@@ -44,6 +46,12 @@ CASES = [
     (j.refresh_factorial_table_query, j.REFRESH_FACTORIAL_TABLE_SQL),
     (u.stream_load_writes_query, u.STREAM_LOAD_WRITES_SQL),
     (u.stream_value_counts_per_table_query, u.STREAM_VALUE_COUNTS_PER_TABLE_SQL),
+    (b.write_quarantine_stream_query, l.WRITE_QUARANTINE_STREAM_SQL),
+    (l.key_history_query, l.KEY_HISTORY_SQL),
+    (l.daily_value_counts_query, l.DAILY_VALUE_COUNTS_SQL),
+    (l.hot_keys_query, l.HOT_KEYS_SQL),
+    (l.table_profile_after_upsert_query, l.TABLE_PROFILE_AFTER_UPSERT_SQL),
+    (l.reconcile_dump_query, l.RECONCILE_DUMP_SQL),
 ]
 
 
