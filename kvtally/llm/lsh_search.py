@@ -28,6 +28,8 @@ STEP = 2.5
 SHARE = 0.3
 #: Vectors on which the steps are fitted at most.
 SAMPLE_ROWS = 2000
+#: Found neighbours that a task holds before it reduces them to the nearest ones and passes those on.
+HELD_ROWS = 1_000_000
 
 
 class Projections:
@@ -61,6 +63,19 @@ def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, matrix:
     return row[first], ids[column[first]], distance[first]
 
 
+def nearest_of(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of query ids, candidate ids and distances from several buckets, each query's ``k`` nearest different candidates."""
+    query, candidate, distance = map(np.concatenate, zip(*found))
+    order = np.lexsort((candidate, distance, query))
+    query, candidate, distance = query[order], candidate[order], distance[order]
+    # a candidate found in several tables has the same distance each time, so its repeats are neighbours here
+    new = np.ones(len(query), bool)
+    new[1:] = (query[1:] != query[:-1]) | (candidate[1:] != candidate[:-1])
+    query, candidate, distance = query[new], candidate[new], distance[new]
+    first = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[first], candidate[first], distance[first]
+
+
 def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES,
                        directions: int = DIRECTIONS, step: float = STEP, share: float = SHARE) -> DataFrame:
     """``query_id, rank, vec_id, score`` with exact distances, for ``vec_id, v`` on both sides.
@@ -112,11 +127,22 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
                         "v": batch.column("v").take(pa.array(np.full(len(chosen), row)))})
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a query visits many buckets; a task passes on its nearest of all of them, not of each
+        def reduced() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict(dict(zip(("query_id", "vec_id", "score"), nearest_of(held, k))))
+
+        held, rows = [], 0
         for batch in batches:
             for q_ids, q, ids, matrix in zip(*(batch.column(i) for i in range(4))):
                 query_ids, q = unpacked(q_ids, q)
                 row, found, distance = nearest(query_ids, q, *unpacked(ids, matrix), k)
-                yield pa.RecordBatch.from_pydict({"query_id": query_ids[row], "vec_id": found, "score": distance})
+                held.append((query_ids[row], found, distance))
+                rows += len(row)
+                if rows > HELD_ROWS:
+                    yield reduced()
+                    held, rows = [], 0
+        if held:
+            yield reduced()
 
     candidates = packed(filed, ["bucket"], F.lit(sum(row["count"] for row in counts) // tables // PACKED + 1), "ids", "matrix")
     asked = packed(queries.mapInArrow(probe, "bucket string, vec_id long, v array<double>"), ["bucket"],
