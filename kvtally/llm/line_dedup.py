@@ -117,21 +117,20 @@ def _key(line: Column, length: Column, number: int, start: Column, size: Column,
         F.hash(F.substring(line, last + 1, half)).alias("tail"))
 
 
-def _filed(line: Column, edits: int) -> Column:
-    length = F.length(line)
-    return F.array(*[_key(line, length, i, start, size, 0)
-                     for i, (start, size) in enumerate(_segments(length, edits))])
+def _keys(line: Column, edits: int) -> Column:
+    """A line's own keys, and those under which it meets a shorter or equal line near it.
 
-
-def _looked_up(line: Column, edits: int) -> Column:
-    """Keys of the shorter or equal lines that may be near: by length difference, segment and shift."""
+    The second kind comes by length difference, segment and shift; a line's own
+    segments are the case without difference and shift.
+    """
     keys = []
     for longer in range(edits + 1):
         length = F.length(line) - longer
         for i, (start, size) in enumerate(_segments(length, edits)):
             # i edits at most lie before the segment and edits - i behind it
             for shift in range(max(-i, longer - (edits - i)), min(i, longer + edits - i) + 1):
-                keys.append(_key(line, length, i, start, size, shift))
+                keys.append(F.struct(_key(line, length, i, start, size, shift).alias("k"),
+                                     F.lit(longer == 0 and shift == 0).alias("own")))
     return F.array(*keys)
 
 
@@ -148,16 +147,13 @@ def repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, edits:
     seen = lines.groupBy(F.xxhash64("line").alias("line_hash")).agg(
         F.min("doc_id").alias("first_doc"), F.count("*").alias("times")).checkpoint()
 
-    def keyed(keys: Column, name: str) -> DataFrame:
-        return (lines.select(F.xxhash64("line").alias(name), F.explode(keys).alias("k"))
-                .select(name, "k.*").distinct())
-
-    filed = keyed(_filed(line, edits), "a")
-    looked_up = keyed(_looked_up(line, edits), "b").select(
-        "b", "key", F.col("head").alias("head_b"), F.col("tail").alias("tail_b"))
-    ends = (F.col("head") == F.col("head_b")) | (F.col("tail") == F.col("tail_b")) if edits == 1 else F.lit(True)
-    pairs = (filed.join(looked_up, (filed["key"] == looked_up["key"]) & (F.col("a") != F.col("b")) & ends)
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
+    keyed = (lines.select(F.xxhash64("line").alias("id"), F.explode(_keys(line, edits)).alias("k"))
+             .select("id", "k.k.*", "k.own").distinct())
+    # "own" is asked of both sides together: both then read the same shuffled rows
+    near_ends = "(l.head = r.head OR l.tail = r.tail)" if edits == 1 else "true"
+    pairs = (keyed.alias("l").join(keyed.alias("r"), F.expr(
+        f"l.key = r.key AND l.id < r.id AND (l.own OR r.own) AND {near_ends}"))
+        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct().checkpoint())
     wanted = pairs.select("a").union(pairs.select("b")).distinct()
     texts = (lines.withColumn("a", F.xxhash64("line")).join(wanted, "a", "left_semi")
              .groupBy("a").agg(F.min("line").alias("line"), F.min("doc_id").alias("first_doc")))
