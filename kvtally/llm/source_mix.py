@@ -97,9 +97,10 @@ def mix_copies(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...]
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     """The documents themselves, each repeated as often as the mix takes it."""
-    taken = mix_copies(spark, docs, **options).select(F.col("doc_id").alias("taken_id"), "copies").distinct()
+    taken = mix_copies(spark, docs, **options).select(
+        F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"), "copies").distinct()
     return (
-        docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+        docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source")))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .filter("copies > 0")
         .select(*docs.columns)
