@@ -104,26 +104,36 @@ class PartKeys:
         return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
-def shingle_profiles(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b, keys`` per document; the two numbers tell its set."""
+def shingle_profiles(docs: DataFrame, words_each: int) -> DataFrame:
+    """``doc_id, n_shingles, set_a, set_b`` per document; the two numbers tell its set."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part_keys = PartKeys(percent)
         for batch in batches:
             for rows in row_chunks(batch):
-                sizes, a, b, keys = [], [], [], []
+                sizes, a, b = [], [], []
                 for shingles in shingle_sets(rows.column("text"), words_each):
                     sizes.append(len(shingles))
                     a.append(int(shingles.sum(dtype=np.uint64).astype(np.int64)))
                     b.append(int(mix(shingles ^ np.uint64(77)).sum(dtype=np.uint64).astype(np.int64)))
-                    keys.append(part_keys(shingles).astype(np.int64))
-                lengths = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
-                    "set_a": pa.array(a, pa.int64()), "set_b": pa.array(b, pa.int64()),
-                    "keys": pa.ListArray.from_arrays(lengths, np.concatenate(keys))})
+                    "set_a": pa.array(a, pa.int64()), "set_b": pa.array(b, pa.int64())})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        profile, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
+        profile, "doc_id long, n_shingles long, set_a long, set_b long")
+
+
+def meeting_keys(texts: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """``node, key``: the keys under which each text of ``id, text`` meets similar ones."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part_keys = PartKeys(percent)
+        for batch in batches:
+            for rows in row_chunks(batch):
+                keys = [part_keys(shingles) for shingles in shingle_sets(rows.column("text"), words_each)]
+                yield pa.RecordBatch.from_pydict({
+                    "node": np.repeat(rows.column("id").to_numpy(), [len(own) for own in keys]),
+                    "key": np.concatenate(keys).astype(np.int64)})
+
+    return texts.mapInArrow(deal, "node long, key long")
 
 
 def similar_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -191,12 +201,15 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = 5,
     with that id.  A null ``doc_id`` takes no part: it keeps its number of
     shingles, and its ``component_id`` is null.
     """
-    profiles = shingle_profiles(docs, words_each, percent).checkpoint()
+    profiles = shingle_profiles(docs, words_each).checkpoint()
     usable = profiles.filter("doc_id IS NOT NULL AND n_shingles > 0")
     sets = usable.groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")).checkpoint()
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n")).checkpoint()
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text"))
     by_key = Window.partitionBy("key")
-    meeting = (sets.select("node", F.explode("keys").alias("key"))
+    # keys take more room than the texts, so they are made here, from one text of each set, and stored nowhere
+    one_each = texts.join(sets.select(F.col("node").alias("id")), "id", "left_semi")
+    meeting = (meeting_keys(one_each, words_each, percent)
                .withColumn("first", F.min("node").over(by_key))
                .filter("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")))
     near = connected_components(meeting)
@@ -220,7 +233,6 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = 5,
         linked = root != np.arange(len(root))
         return pa.table({"a": ids[linked], "b": ids[root[linked]]})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text"))
     links = (texts.join(cells, "id").dropDuplicates(["id", "cell"])
              .groupBy("component", "cell").applyInArrow(link, "a long, b long"))
     groups = connected_components(links)
