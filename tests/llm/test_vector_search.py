@@ -24,6 +24,22 @@ def test_exact_search_equals_scoring_everything(spark):
     assert {tuple(row) for row in got} == want
 
 
+def test_exact_search_ranks_scores_of_any_size(spark):
+    rng = np.random.default_rng(4)
+    small = rng.integers(-90, 90, (300, 8)).astype(float)
+    outlier = small.copy()
+    outlier[7, 2] = 2.0 ** 48
+    for matrix in (outlier, small * 2.0 ** 22, small * 2.0 ** 40):
+        table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(matrix)], "vec_id long, v array<double>")
+        got = exact_topk.exact_top_k(spark, table, table.filter("vec_id % 50 = 7"), 5).collect()
+        want, whole = set(), [[int(x) for x in row] for row in matrix]
+        for i in range(7, 300, 50):
+            scores = {j: sum(x * y for x, y in zip(whole[i], whole[j])) for j in range(300) if j != i}
+            best = sorted(scores, key=lambda j: (-scores[j], j))[:5]
+            want |= {(i, n + 1, j, max(-2 ** 63 + 1, min(2 ** 63 - 1, scores[j]))) for n, j in enumerate(best)}
+        assert {tuple(row) for row in got} == want
+
+
 def test_near_neighbours_are_found(spark):
     rng = np.random.default_rng(3)
     matrix = rng.normal(size=(1500, 16)).astype(np.float32)
