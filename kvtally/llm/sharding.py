@@ -2,9 +2,10 @@
 
 Documents with equal texts are linked.  Shards start from a hash; then, round by
 round, the members of a group ask to move to the shard that most of the group is
-in, and each shard admits as many as its quota leaves room for.  A last step
-evens out what remains, moving unlinked documents first, so that the numbers of
-documents differ by one at most.
+in, and each shard admits as many as its quota leaves room for.  Groups that are
+still apart after that ask for shards with room.  Only linked documents count
+against the quota: a last step evens out the numbers of documents to differ by one
+at most, and moves unlinked ones first and then whole groups.
 """
 
 from __future__ import annotations
@@ -32,27 +33,46 @@ def _counts(rows: DataFrame, shard: str, shards: int) -> list[int]:
     return [found.get(i, 0) for i in range(shards)]
 
 
+def _drawn(chance: Column, room: list[float]) -> Column:
+    """A shard, drawn in proportion to the room in each."""
+    point = chance * sum(room)
+    return sum(((point >= sum(room[:i])).cast("int") for i in range(1, len(room))), F.lit(0))
+
+
 def propagate_shards(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
-    """``row, group, shard, linked`` from ``row, group``: groups gather as far as the quotas allow."""
+    """``row, group, shard, linked, whole`` from ``row, group``: groups gather as far as the quotas allow.
+
+    ``whole`` is true for members of a group that is small against a shard and so moves as one.
+    """
     sizes = rows.groupBy("group").agg(F.count("*").alias("members")).filter("members > 1")
     placed = (rows.join(sizes, "group", "left").withColumn("shard", F.floor(_chance("row") * shards).cast("int"))
               .checkpoint())
     quota = placed.count() / shards
-    for _ in range(rounds):
-        votes = placed.filter("members > 1").groupBy("group", "shard").agg(F.count("*").alias("n"))
-        goal = votes.groupBy("group").agg(F.max(F.struct("n", (-F.col("shard")).alias("s"))).alias("most")).select(
-            "group", (-F.col("most")["s"]).alias("goal"))
+    whole = F.coalesce(F.col("members") * 20 < quota, F.lit(False))
+    for turn in range(rounds):
+        linked = placed.filter("members > 1")
+        votes = linked.groupBy("group", "shard").agg(F.count("*").alias("n"), F.first("members").alias("members"))
+        # ties are broken by chance, so that no shard is asked for more than others
+        most = F.max(F.struct("n", _chance("group", "shard").alias("luck"), "shard"))
+        goal = votes.groupBy("group").agg(most.alias("most"), F.first("members").alias("members"))
+        wanted = F.col("most")["shard"]
+        if turn:
+            room = [max(0.0, quota - n) for n in _counts(linked, "shard", shards)]
+            if any(room):
+                wanted = F.when(whole & (F.col("most")["n"] < F.col("members")),
+                                _drawn(_chance("group", F.lit(turn)), room)).otherwise(wanted)
+        goal = goal.select("group", wanted.alias("goal"))
         asking = placed.join(goal, "group", "left").withColumn("goal", F.coalesce("goal", "shard")).checkpoint()
-        here = _counts(asking.filter("goal = shard"), "shard", shards)
+        here = _counts(asking.filter("members > 1 AND goal = shard"), "shard", shards)
         coming = _counts(asking.filter("goal <> shard"), "goal", shards)
         if not any(coming):
             break
         admitted = [min(1.0, max(0.0, quota - h) / c) if c else 0.0 for h, c in zip(here, coming)]
         # a group is admitted as a whole unless it is itself large against a shard
-        luck = F.when(F.col("members") * 20 < quota, _chance("group")).otherwise(_chance("row", F.lit(1)))
+        luck = F.when(whole, _chance("group", F.lit(turn), F.lit("admitted"))).otherwise(_chance("row", F.lit(turn)))
         placed = asking.withColumn("shard", F.when(luck < _per_shard(admitted, "goal"), F.col("goal")).otherwise(
             F.col("shard"))).drop("goal")
-    return placed.select("row", "group", "shard", F.col("members").isNotNull().alias("linked")).checkpoint()
+    return placed.select("row", "group", "shard", F.col("members").isNotNull().alias("linked"), whole.alias("whole")).checkpoint()
 
 
 def even_out(placed: DataFrame, shards: int) -> DataFrame:
@@ -60,6 +80,7 @@ def even_out(placed: DataFrame, shards: int) -> DataFrame:
 
     Rows are numbered in two steps, within small buckets and across the buckets'
     totals.  Unlinked rows get the highest numbers and so are the ones to move.
+    Groups that move as one have neighbouring numbers.
     """
     counts = _counts(placed, "shard", shards)
     total = sum(counts)
@@ -68,12 +89,13 @@ def even_out(placed: DataFrame, shards: int) -> DataFrame:
     for i in order[:total % shards]:
         quota[i] += 1
     buckets = total // (shards * NUMBERED_TOGETHER) + 1
-    rows = placed.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets)) + F.when(F.col("linked"), 0).otherwise(buckets))
+    rows = placed.withColumn("near", F.when(F.col("whole"), F.col("group")).otherwise(F.xxhash64("row"))).withColumn(
+        "bucket", F.pmod(F.xxhash64("near"), F.lit(buckets)) + F.when(F.col("linked"), 0).otherwise(buckets))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n")).select(
         "shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     numbered = rows.join(offsets, ["shard", "bucket"]).withColumn(
-        "slot", F.col("offset") + F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("row")) - 1)
+        "slot", F.col("offset") + F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("near", "row")) - 1)
     # surplus rows, counted through all shards, fill the free slots in turn
     surplus = [max(0, counts[i] - quota[i]) for i in range(shards)]
     room = [max(0, quota[i] - counts[i]) for i in range(shards)]
