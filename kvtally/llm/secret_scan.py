@@ -19,10 +19,12 @@ BASE = {
     "access": (r"AKIA[A-Z0-9]+", 18, "id"),
     "hex": (r"[0-9a-f]{16,}", 16, "secret"),
 }
-#: Candidates, reported only next to the parts that complete them.
+#: Fewest characters of a short value that is a candidate.
+SHORT = 3
+#: Candidates, reported only next to the parts that complete them; short matches of the base patterns join them.
 WEAK = {
-    "weak_id": (r"\b(?i:user(?:name)?|login|account|client_?id)\x20*[:=]\x20*[A-Za-z0-9_.@-]{3,}", "id"),
-    "weak_secret": (r"\b(?i:pass|pwd|pin|key|auth)\x20*[:=]\x20*[A-Za-z0-9+/_.=-]{6,}", "secret"),
+    "weak_id": (r"""\b(?i:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", "id"),
+    "weak_secret": (r"""\b(?i:pass|pwd|pin|key|auth)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,}""", "secret"),
     "endpoint": (r"\b(?:https?://[A-Za-z0-9.-]+|(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b)", "endpoint"),
 }
 #: Characters around a candidate in which complementary parts are looked for.
@@ -48,12 +50,15 @@ def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
 
 
 def _base_spans(text: Column) -> Column:
-    def spans(kind: str, pattern: str, least: int) -> Column:
+    """Matches of the base patterns; one that is too short to stand on its own is a weak candidate of its part."""
+    def spans(kind: str, pattern: str, least: int, part: str) -> Column:
         value = 1 if kind == "assign" else 0  # the group whose length counts
-        return F.filter(pattern_spans(text, kind, pattern),
-                        lambda span: F.length(F.regexp_extract(span["found"], pattern, value)) >= least)
+        sized = F.transform(pattern_spans(text, kind, pattern), lambda span: F.struct(
+            span["start"], span["kind"], span["end"], F.length(F.regexp_extract(span["found"], pattern, value)).alias("size")))
+        return F.transform(F.filter(sized, lambda span: span["size"] >= SHORT), lambda span: F.struct(
+            span["start"], F.when(span["size"] >= least, span["kind"]).otherwise(f"weak_{part}").alias("kind"), span["end"]))
 
-    return F.concat(*[spans(kind, pattern, least) for kind, (pattern, least, _) in BASE.items()])
+    return F.concat(*[spans(kind, *rule) for kind, rule in BASE.items()])
 
 
 def _joined(spans: Column) -> Column:
@@ -96,9 +101,11 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, scope: int = SCOPE) -> Da
     part_of = {kind: part for kind, (_, _, part) in BASE.items()} | {kind: part for kind, (_, part) in WEAK.items()}
     weak = F.concat(*[pattern_spans(text, kind, pattern) for kind, (pattern, _) in WEAK.items()])
     found = docs.select(
-        "doc_id", F.xxhash64("doc_id", text).alias("doc_key"),
-        F.transform(_base_spans(text), lambda s: F.struct(s["start"], s["kind"], s["end"])).alias("base"),
+        "doc_id", F.xxhash64("doc_id", text).alias("doc_key"), _base_spans(text).alias("matches"),
         F.transform(weak, lambda s: F.struct(s["start"], s["kind"], s["end"])).alias("weak_spans"),
+    ).select(
+        "doc_id", "doc_key", F.filter("matches", lambda s: s["kind"].isin(*BASE)).alias("base"),
+        F.concat("weak_spans", F.filter("matches", lambda s: ~s["kind"].isin(*BASE))).alias("weak_spans"),
     ).checkpoint()
     kinds = F.create_map(*[F.lit(x) for pair in part_of.items() for x in pair])
 
