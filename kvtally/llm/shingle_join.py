@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kvtally.llm.components import connected_components
 from kvtally.llm.text_arrays import LOWER, mix, row_chunks, text_bytes, word_hashes, word_spans
+from kvtally.session import run_dir
 
 #: Shingles that one task of the last step holds; larger neighbourhoods are compared block by block.
 BLOCK_SHINGLES = 2_000_000
@@ -244,10 +245,19 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = 5,
 
 
 def one_document_per_group(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """The documents without their near copies: of every group the one with the smallest id stays."""
-    groups = similar_documents(spark, docs, **options)
-    copies = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without their near copies: of every group the one with the smallest id stays.
+
+    Rows are told apart by a key of their own, as ids can be repeated or null; a null id comes last.
+    """
+    path = f"{run_dir(spark, 'near-copies')}/keyed"
+    # written, because the keys would change if rows were read again in another order
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = similar_documents(spark, keyed.select(F.col("row_key").alias("doc_id"), "text"), **options)
+    kept = (groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+            .select("first.row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def shingle_join_query(spark: SparkSession, folder: str) -> DataFrame:
