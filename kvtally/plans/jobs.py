@@ -68,6 +68,18 @@ def value_counts_job(family: DataFrame, root: str) -> DataFrame:
                                        overwrite=True)
 
 
+def run_lines(numbers: DataFrame, family: DataFrame) -> DataFrame:
+    """``table_id, line`` of both workloads: factorial lines under 0, count lines under each family table.
+
+    The factorials are computed at once, so a value above the limit fails here, before anything is written.
+    """
+    facts = _staged(values.factorial_table(numbers))
+    fact_lines = facts.select(F.lit(S.NUMBER_TABLE_ID).alias("table_id"),
+                              factorial_line().alias("line"))
+    counts = fam.value_counts_per_table(family)
+    return fact_lines.unionByName(counts.select("table_id", count_line().alias("line")))
+
+
 def run_all(numbers: DataFrame, family: DataFrame, root: str) -> DataFrame:
     """Both workloads from stored tables to text, in one write job.
 
@@ -76,12 +88,7 @@ def run_all(numbers: DataFrame, family: DataFrame, root: str) -> DataFrame:
     whole, so no earlier output survives, not even folders of tables that have
     since become empty.  Returns ``table_id, line`` read back.
     """
-    facts = _staged(values.factorial_table(numbers))
-    fact_lines = facts.select(F.lit(S.NUMBER_TABLE_ID).alias("table_id"),
-                              factorial_line().alias("line"))
-    counts = fam.value_counts_per_table(family)
-    count_lines = counts.select("table_id", count_line().alias("line"))
-    text.write_lines_per_table(fact_lines.unionByName(count_lines), root, overwrite=True)
+    text.write_lines_per_table(run_lines(numbers, family), root, overwrite=True)
     return text.read_lines_per_table(numbers.sparkSession, root)
 
 

@@ -12,11 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvtally.session import shared_dir
+
 
 def _mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "errorifexists"
 
 
+def _ready(lines: DataFrame, overwrite: bool) -> DataFrame:
+    """Lines that no longer depend on a computation, if earlier output goes for them.
+
+    Spark deletes the old files before it writes the new ones, so anything that can
+    fail has to be over by then.
+    """
+    if not overwrite:
+        return lines
+    shared_dir(lines.sparkSession)
+    return lines.checkpoint()
+
+
 def write_lines(lines: DataFrame, path: str, overwrite: bool = False,
                 single_file: bool = False) -> None:
     """Write the ``line`` column as text files under ``path``.
@@ -24,7 +38,7 @@ def write_lines(lines: DataFrame, path: str, overwrite: bool = False,
     ``single_file`` gathers the lines into one file with a shuffle into one
     partition, so the stages before it keep their parallelism.
     """
-    out = lines.select("line")
+    out = _ready(lines.select("line"), overwrite)
     if single_file:
         out = out.repartition(1)
     out.write.mode(_mode(overwrite)).text(path)
@@ -38,7 +52,7 @@ def write_lines_per_table(lines: DataFrame, root: str, overwrite: bool = False)
     task the rows of one table, splitting a large table over several tasks and
     merging small ones, so a folder holds a few files, not one per task.
     """
-    out = lines.select("table_id", "line").hint("rebalance", "table_id")
+    out = _ready(lines.select("table_id", "line"), overwrite).hint("rebalance", "table_id")
     (out.write.mode(_mode(overwrite)).option("partitionOverwriteMode", "static")
      .partitionBy("table_id").text(root))
 
@@ -49,7 +63,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines_per_table(spark: SparkSession, root: str) -> DataFrame:
-    """``table_id int, line`` from a root written by :func:`write_lines_per_table`."""
+    """``table_id int, line`` from a root written by :func:`write_lines_per_table`; no rows if no table had any."""
     df = spark.read.text(root)
+    if "table_id" not in df.columns:
+        return spark.createDataFrame([], "table_id int, line string")
     return df.select(F.col("table_id").cast("int").alias("table_id"),
                      F.col("value").alias("line"))

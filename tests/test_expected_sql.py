@@ -5,6 +5,7 @@ import pytest
 from kvtally.plans import jobs as j
 from kvtally.plans import log_queries as l
 from kvtally.plans import queries as q
+from kvtally.plans import store_jobs as t
 from kvtally.streaming import quarantine as b
 from kvtally.streaming import upserts as u
 from tests.conftest import assert_same_as_sql
@@ -52,6 +53,12 @@ CASES = [
     (l.hot_keys_query, l.HOT_KEYS_SQL),
     (l.table_profile_after_upsert_query, l.TABLE_PROFILE_AFTER_UPSERT_SQL),
     (l.reconcile_dump_query, l.RECONCILE_DUMP_SQL),
+    (t.run_stored_keyspace_query, t.RUN_STORED_KEYSPACE_SQL),
+    (t.roll_back_store_query, t.ROLL_BACK_STORE_SQL),
+    (t.revert_writes_query, t.REVERT_WRITES_SQL),
+    (t.incremental_dump_query, t.INCREMENTAL_DUMP_SQL),
+    (t.write_effects_query, t.WRITE_EFFECTS_SQL),
+    (t.table_agreement_query, t.TABLE_AGREEMENT_SQL),
 ]
 
 
