@@ -85,11 +85,17 @@ def _levels_above(nodes: DataFrame, widest: int) -> tuple[DataFrame | None, Data
     return runs, tops.select("tree", "node")
 
 
-def _paths(places: DataFrame, runs: DataFrame | None, above: int) -> DataFrame:
-    """For every ``tree, at, block, source_no`` the run it lies in on each level, with its place there."""
+def _paths(places: DataFrame, runs: DataFrame | None, widest: int, above: int) -> DataFrame:
+    """For every ``tree, at, block, source_no`` the run it lies in on each level, with its place there.
+
+    ``widest`` is the number of nodes of the widest tree, from which the levels follow.
+    """
     if runs is None:
         return places.sparkSession.createDataFrame([], "source_no long, block long, level int, own int, nodes array<string>")
-    steps = places.join(runs.select("level").distinct()).selectExpr(
+    levels = 1
+    while FAN ** levels < widest:
+        levels += 1
+    steps = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))).selectExpr(
         "*", f"at div CAST(power({FAN}, level + 1) AS long) AS run", f"CAST(at div CAST(power({FAN}, level) AS long) % {FAN} AS int) AS own")
     return steps.join(runs, ["tree", "level", "run"]).select(
         "source_no", "block", (F.col("level") + above).alias("level"), "own", "nodes")
@@ -157,13 +163,15 @@ def merkle_manifest(spark: SparkSession, docs: DataFrame, presented: Column | No
     blocks = (leaves.select("source_no", "block", "at", "width", "leaf").groupBy("source_no", "block")
               .applyInPandas(top, "tree long, at long, node string, width long").checkpoint())
     widest, count = sources.agg(F.max("width"), F.count("*")).first()
-    runs, subroots = _levels_above(blocks, -(-(widest or 0) // BLOCK))
+    widest = -(-(widest or 0) // BLOCK)
+    runs, subroots = _levels_above(blocks, widest)
     shelf = subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("at"), "node",
                             F.lit(count).cast("long").alias("width")).checkpoint()
     top_runs, _ = _levels_above(shelf, count)
     places = blocks.select("tree", "at", F.col("tree").alias("source_no"), F.col("at").alias("block"))
-    outer = _paths(places, runs, 0).union(_paths(
-        places.select(F.lit(0).cast("long").alias("tree"), F.col("source_no").alias("at"), "source_no", "block"), top_runs, 100))
+    outer = _paths(places, runs, widest, 0).union(_paths(
+        places.select(F.lit(0).cast("long").alias("tree"), F.col("source_no").alias("at"), "source_no", "block"),
+        top_runs, count, 100))
     return (leaves.groupBy("source_no", "block").cogroup(outer.groupBy("source_no", "block")).applyInPandas(
         _finish, "doc_id string, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean")
         .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
