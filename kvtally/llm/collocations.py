@@ -6,11 +6,12 @@ merged entry by entry, so that no prefix, however frequent, has to fit in one
 row.  The merged entries give everything that the scores need: how often each
 phrase occurs, how often its parts do, and how often its commonest extension does.
 
-A phrase is only frequent if the phrase without its last and that without its
-first word are.  Each pass therefore counts phrases one word longer, and leaves
-out those with a part that the pass before found rare.  Tasks know the frequent
-phrases from a bit table of fixed size, which may let rare phrases pass (they are
-counted and then dropped) but never stops a frequent one.
+Most phrases are rare, and their stripes would fill the shuffle.  A phrase is only
+frequent if the phrase without its last and that without its first word are, so
+a sweep for each length first counts the hashes of phrases whose parts are
+frequent.  Tasks know the frequent ones from a bit table of fixed size, which may let
+rare phrases pass (they are counted and then dropped) but never stops a frequent
+one.  The last sweep makes the stripes of all lengths, without the rare phrases.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ UNKNOWN = "und"
 MIN_COUNT = 100
 MAX_WORDS = 5
 MAX_PHRASES = 2000
-#: Bits of the table of frequent phrases: 8 MB, whatever the number of phrases.
+#: Bits of a table of frequent phrases: 8 MB, whatever the number of phrases.
 TABLE_BITS = 26
+#: Bits of the hash by which phrases are first counted.
+KEY_BITS = 48
 #: Bytes of text whose phrases a task counts together.
 COUNTED_BYTES = 8_000_000
 
@@ -39,91 +42,122 @@ _PIECE_END, _GAP = 10, 32
 _PLAIN = LOWER.copy()
 _PLAIN[[ord(c) for c in ".,;:!?\n\v\f\r"]] = _PIECE_END
 _PLAIN[9] = _GAP
+_WORD = r"[^ \t.,;:!?\n-\r]+"
 
 
-def _phrase_slots(hashes: np.ndarray, length: int) -> np.ndarray:
-    """The place in the bit table of the phrase of ``length`` words that starts at each word."""
+def _phrase_keys(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A number of ``KEY_BITS`` bits for the phrase of ``length`` words that starts at each word."""
     out = hashes[:max(len(hashes) - length + 1, 0)].copy()
     for i in range(1, length):
         out = mix(out) + hashes[i:i + len(out)]
-    return (mix(out) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return (mix(out) >> np.uint64(64 - KEY_BITS)).astype(np.int64)
 
 
-def _is_set(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def _is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = keys >> (KEY_BITS - TABLE_BITS)
     return (table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _words(plain: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
-    letters = np.ascontiguousarray(plain[(plain != _PIECE_END) & (plain != _GAP)])
-    offsets = np.concatenate(([0], np.cumsum(ends - starts)))
-    return pa.Array.from_buffers(pa.large_string(), len(starts), [
-        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)]).dictionary_encode()
+class Words:
+    """The words of ``lang, text`` rows, and the phrases that start at them.
 
-
-def count_phrases(rows: pa.RecordBatch, length: int, frequent: np.ndarray | None) -> pa.RecordBatch | None:
-    """The stripes of all phrases of ``length`` words in ``lang, text`` rows.
-
-    ``frequent`` is the bit table of the frequent phrases one word shorter.
+    ``tables`` holds the bit tables of frequent phrases, of one word first.
     """
-    data, offsets = text_bytes(rows.column("text"))
-    plain = _PLAIN[data]
-    starts, ends, words = word_spans(plain, offsets)
-    if len(starts) < length:
-        return None
-    hashes = word_hashes(plain, starts, ends)
-    piece = np.cumsum(plain == _PIECE_END)[starts]
-    text = np.repeat(np.arange(len(words)), words)
-    last = slice(length - 1, None)
-    within = (piece[:len(piece) - length + 1] == piece[last]) & (text[:len(text) - length + 1] == text[last])
-    if frequent is not None:
-        known = _is_set(frequent, _phrase_slots(hashes, length - 1))
-        within &= known[:-1] & known[1:]
-    at = np.flatnonzero(within)
-    if not len(at):
-        return None
-    coded = _words(plain, starts, ends)
+
+    def __init__(self, rows: pa.RecordBatch, tables: list[np.ndarray]):
+        data, offsets = text_bytes(rows.column("text"))
+        self.plain, self.tables = _PLAIN[data], tables
+        self.starts, self.ends, words = word_spans(self.plain, offsets)
+        self.hashes = word_hashes(self.plain, self.starts, self.ends)
+        self.piece = np.cumsum(self.plain == _PIECE_END)[self.starts]
+        self.text = np.repeat(np.arange(len(words)), words)
+
+    def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the phrases of ``length`` words start that may be frequent, and their keys."""
+        keys = _phrase_keys(self.hashes, length)
+        last = slice(length - 1, None)
+        fit = (self.piece[:len(keys)] == self.piece[last]) & (self.text[:len(keys)] == self.text[last])
+        if len(keys) and length > 1:
+            parts = _is_set(self.tables[length - 2], _phrase_keys(self.hashes, length - 1))
+            fit &= parts[:-1] & parts[1:]
+        if length <= len(self.tables):
+            fit &= _is_set(self.tables[length - 1], keys)
+        at = np.flatnonzero(fit)
+        return at, keys[at]
+
+    def spelled(self) -> pa.DictionaryArray:
+        letters = np.ascontiguousarray(self.plain[(self.plain != _PIECE_END) & (self.plain != _GAP)])
+        offsets = np.concatenate(([0], np.cumsum(self.ends - self.starts)))
+        return pa.Array.from_buffers(pa.large_string(), len(self.starts), [
+            None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)]).dictionary_encode()
+
+
+def count_phrases(rows: pa.RecordBatch, tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The stripes of the frequent phrases in ``lang, text`` rows, length by length."""
+    words = Words(rows, tables)
+    if not len(words.starts):
+        return
+    coded = words.spelled()
     code, vocabulary = coded.indices.to_numpy().astype(np.int64), coded.dictionary
     langs = rows.column("lang").dictionary_encode()
-    prefix = langs.indices.to_numpy().astype(np.int64)[text[at]]
-    for i in range(length - 1):
-        _, prefix = np.unique(prefix * len(vocabulary) + code[at + i], return_inverse=True)
-    entry, first, counts = np.unique(prefix * len(vocabulary) + code[at + length - 1], return_index=True, return_counts=True)
-    place = at[first]
-    stripe = np.flatnonzero(np.diff(entry // len(vocabulary), prepend=-1))
-    heads = place[stripe]
-    parts = [vocabulary.take(pa.array(code[heads + i])) for i in range(length - 1)]
-    names = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if parts else pa.array([""] * len(heads), pa.large_string())
-    followers = pa.StructArray.from_arrays([
-        vocabulary.take(pa.array(code[place + length - 1])).cast(pa.string()), pa.array(counts.astype(np.int64)),
-        pa.array(_phrase_slots(hashes, length)[place])], ["next", "n", "slot"])
-    return pa.RecordBatch.from_pydict({
-        "lang": langs.dictionary.take(pa.array(langs.indices.to_numpy()[text[heads]])), "prefix": names.cast(pa.string()),
-        "followers": pa.ListArray.from_arrays(pa.array(np.append(stripe, len(entry)).astype(np.int32)), followers)})
-
-
-def merged_stripes(docs: DataFrame, length: int, frequent: np.ndarray | None = None) -> DataFrame:
-    """``lang, prefix, next, n, slot`` over all texts: the stripes' entries, each once."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    lang_of = langs.indices.to_numpy().astype(np.int64)[words.text]
+    for length in range(1, len(tables) + 1):
+        at, _ = words.phrases(length)
+        if not len(at):
+            continue
+        prefix = lang_of[at]
+        for i in range(length - 1):
+            _, prefix = np.unique(prefix * len(vocabulary) + code[at + i], return_inverse=True)
+        entry, first, counts = np.unique(prefix * len(vocabulary) + code[at + length - 1], return_index=True, return_counts=True)
+        place = at[first]
+        stripe = np.flatnonzero(np.diff(entry // len(vocabulary), prepend=-1))
+        heads = place[stripe]
+        parts = [vocabulary.take(pa.array(code[heads + i])) for i in range(length - 1)]
+        names = (pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if parts
+                 else pa.array([""] * len(heads), pa.large_string()))
+        followers = pa.StructArray.from_arrays([
+            vocabulary.take(pa.array(code[place + length - 1])).cast(pa.string()), pa.array(counts.astype(np.int64))], ["next", "n"])
+        yield pa.RecordBatch.from_pydict({
+            "lang": langs.dictionary.take(pa.array(lang_of[heads])), "words": pa.array(np.full(len(heads), length, np.int32)),
+            "prefix": names.cast(pa.string()),
+            "followers": pa.ListArray.from_arrays(pa.array(np.append(stripe, len(entry)).astype(np.int32)), followers)})
+
+
+def merged_stripes(docs: DataFrame, tables: list[np.ndarray]) -> DataFrame:
+    """``lang, words, prefix, next, n`` over all texts: the stripes' entries, each once."""
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_chunks(batch, chunk_bytes=COUNTED_BYTES):
+                yield from count_phrases(rows, shared.value)
+
+    return (docs.mapInArrow(count, "lang string, words int, prefix string, followers array<struct<next: string, n: long>>")
+            .select("lang", "words", "prefix", F.inline("followers"))
+            .groupBy("lang", "words", "prefix", "next").agg(F.sum("n").alias("n")))
+
+
+def frequent_keys(docs: DataFrame, length: int, tables: list[np.ndarray], min_count: int) -> np.ndarray:
+    """The bit table of the phrases of ``length`` words that may occur ``min_count`` times."""
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_chunks(batch, chunk_bytes=COUNTED_BYTES):
-                stripes = count_phrases(rows, length, shared.value)
-                if stripes is not None:
-                    yield stripes
+                keys, counts = np.unique(Words(rows, shared.value).phrases(length)[1], return_counts=True)
+                yield pa.RecordBatch.from_pydict({"key": keys, "n": counts.astype(np.int64)})
 
-    return (docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-            .mapInArrow(count, "lang string, prefix string, followers array<struct<next: string, n: long, slot: long>>")
-            .select("lang", "prefix", F.inline("followers"))
-            .groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"), F.min("slot").alias("slot")))
+    return _bit_table(docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                      .filter(F.col("n") >= min_count))
 
 
 def _bit_table(phrases: DataFrame) -> np.ndarray:
-    """The slots of ``phrases`` as bits; the driver receives the table's size at most."""
+    """The places of the phrases' keys as bits; the driver receives the table's size at most."""
     table = np.zeros((1 << TABLE_BITS) >> 3, np.uint8)
     part = 1 << 15  # bits in one value of the bitmap aggregate
-    for row in (phrases.groupBy(F.expr(f"slot div {part}").alias("part"))
-                .agg(F.bitmap_construct_agg(F.col("slot") % part).alias("bits")).toLocalIterator()):
+    slot = F.shiftright("key", KEY_BITS - TABLE_BITS)
+    for row in (phrases.groupBy(F.shiftright("key", KEY_BITS - TABLE_BITS + 15).alias("part"))
+                .agg(F.bitmap_construct_agg(slot % part).alias("bits")).toLocalIterator()):
         table[row.part * part >> 3:(row.part + 1) * part >> 3] = np.frombuffer(bytes(row.bits), np.uint8)
     return table
 
@@ -135,21 +169,16 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, min_count: int = MIN_
     The first table has ``lang, words, prefix, phrase, a``, the second ``lang, n``.
     """
     shared_dir(spark)
-    found, table, totals = None, None, None
-    for length in range(1, max_words + 1):
-        entries = merged_stripes(docs, length, table)
-        if length == 1:
-            entries = entries.checkpoint()
-            totals = entries.groupBy("lang").agg(F.sum("n").alias("n"))
-        entries = entries.filter(F.col("n") >= min_count).checkpoint()
-        phrase = F.col("next") if length == 1 else F.concat_ws(" ", "prefix", "next")
-        phrases = entries.select("lang", F.lit(length).alias("words"), "prefix", phrase.alias("phrase"), F.col("n").alias("a"))
-        found = phrases if found is None else found.union(phrases)
-        if length < max_words:
-            table = _bit_table(entries)
-            if not table.any():
-                break
-    return found, totals
+    docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
+    tables: list[np.ndarray] = []
+    while len(tables) < max_words:
+        tables.append(frequent_keys(docs, len(tables) + 1, tables, min_count))
+        if not tables[-1].any():
+            break
+    entries = merged_stripes(docs, tables).filter(F.col("n") >= min_count).checkpoint()
+    phrase = F.when(F.col("words") == 1, F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
+    totals = docs.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("n")).checkpoint()
+    return entries.select("lang", "words", "prefix", phrase.alias("phrase"), F.col("n").alias("a")), totals
 
 
 def collocations(spark: SparkSession, docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
