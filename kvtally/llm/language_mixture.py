@@ -173,8 +173,14 @@ def predict_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel
 
 
 def documents_in_known_languages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told; those without letters go."""
-    found = predict_languages(spark, docs, fit_languages(docs), keep=[F.struct(*docs.columns).alias("row")])
+    """The documents whose language can be told; those without letters go.
+
+    Where no document says its language, none can be learned, and all documents with letters stay.
+    """
+    model = fit_languages(docs)
+    if not len(model.languages):
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(spark, docs, model, keep=[F.struct(*docs.columns).alias("row")])
     return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

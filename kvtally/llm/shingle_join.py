@@ -7,7 +7,8 @@ threshold.  Three steps keep the work in proportion to the documents:
 2. Two sets that differ in at most d shingles agree in at least one of d + 1
    parts, when shingles are dealt to parts by a hash.  A few more parts make sure
    that one of those has shingles.  Documents that share a
-   whole part meet in one neighbourhood; all others are never compared.
+   whole part meet in one neighbourhood; all others are never compared.  At lower
+   thresholds, where parts are small, documents meet by their rarest shingles instead.
 3. Within a neighbourhood, each document searches an inverted index for those
    that share enough shingles with it: short lists are merged, long ones are
    only probed for the candidates that the short ones give.
@@ -15,7 +16,7 @@ threshold.  Three steps keep the work in proportion to the documents:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from kvtally.session import run_dir
 BLOCK_SHINGLES = 2_000_000
 #: Candidates whose sets are probed one by one.
 PROBED = 20
+#: Ids that are sent to all tasks (8 MB); with more, the texts are shuffled to them.
+BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, words_each: int) -> Iterator[np.ndarray]:
@@ -137,6 +140,47 @@ def meeting_keys(texts: DataFrame, words_each: int, percent: int) -> DataFrame:
     return texts.mapInArrow(deal, "node long, key long")
 
 
+def pick(texts: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``texts`` joined with ``ids`` on ``id``; few ids go to all tasks, so that the texts stay where they are."""
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "id", how)
+
+
+def _shingles(texts: DataFrame, words_each: int, one_in: int = 1) -> DataFrame:
+    """``node, n, key``: the shingles of each text of ``id, text``, or those with a hash divisible by ``one_in``."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_chunks(batch):
+                own = list(shingle_sets(rows.column("text"), words_each))
+                sizes = np.array([len(shingles) for shingles in own])
+                own = [shingles[shingles % np.uint64(one_in) == 0] for shingles in own]
+                sent = np.array([len(shingles) for shingles in own])
+                yield pa.RecordBatch.from_pydict({
+                    "node": np.repeat(rows.column("id").to_numpy(), sent), "n": np.repeat(sizes, sent),
+                    "key": np.concatenate(own).astype(np.int64)})
+
+    return texts.mapInArrow(spread, "node long, n long, key long")
+
+
+def rare_shingle_keys(texts: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """``node, key``: the rarest shingles of each text of ``id, text``, enough of them that similar texts share one.
+
+    Of n shingles at most ``n - need`` may be missing in a similar text.  Texts with more
+    shingles that no other text has are similar to none; a part of the shingles shows
+    that for most texts, and they go first.  Of the others, the first ``n - need + 1``
+    shingles in any common order contain a shared one.  The order is by the number of
+    texts that have a shingle.
+    """
+    missing = f"(n - (n * {percent} + 99) div 100)"
+    lone = (_shingles(texts, words_each, max(60 // max(100 - percent, 1), 1)).groupBy("key")
+            .agg(F.count("*").alias("texts"), F.min("node").alias("id"), F.min("n").alias("n")).filter("texts = 1")
+            .groupBy("id", "n").count().filter(f"count > {missing}").select("id").checkpoint())
+    shared = (_shingles(pick(texts, lone, "left_anti"), words_each)
+              .withColumn("texts", F.count("*").over(Window.partitionBy("key"))).filter("texts > 1"))
+    keys = shared.groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "key"))).getField("key").alias("keys"))
+    return (keys.withColumn("first", F.expr(f"CAST({missing} + 1 - (n - size(keys)) AS int)")).filter("first > 0")
+            .select("node", F.explode(F.expr("slice(keys, 1, first)")).alias("key")))
+
+
 def similar_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For every set the smallest index it is linked with through any number of links.
 
@@ -192,7 +236,8 @@ def similar_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = 5, percent: int = 80,
+                      keys: Callable[[DataFrame, int, int], DataFrame] = rare_shingle_keys) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     Two documents are linked if ``100 * shared >= percent * all`` over their
@@ -201,6 +246,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = 5,
     are linked with nothing.  Rows that repeat an id count as separate documents
     with that id.  A null ``doc_id`` takes no part: it keeps its number of
     shingles, and its ``component_id`` is null.
+
+    ``keys`` finds the texts to compare.  :func:`meeting_keys` makes fewer keys, which
+    suits high thresholds; at lower ones its parts are so small that strangers share them.
     """
     profiles = shingle_profiles(docs, words_each).checkpoint()
     usable = profiles.filter("doc_id IS NOT NULL AND n_shingles > 0")
@@ -209,8 +257,8 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = 5,
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text"))
     by_key = Window.partitionBy("key")
     # keys take more room than the texts, so they are made here, from one text of each set, and stored nowhere
-    one_each = texts.join(sets.select(F.col("node").alias("id")), "id", "left_semi")
-    meeting = (meeting_keys(one_each, words_each, percent)
+    one_each = pick(texts, sets.select(F.col("node").alias("id")), "left_semi")
+    meeting = (keys(one_each, words_each, percent)
                .withColumn("first", F.min("node").over(by_key))
                .filter("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")))
     near = connected_components(meeting)
@@ -234,7 +282,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words_each: int = 5,
         linked = root != np.arange(len(root))
         return pa.table({"a": ids[linked], "b": ids[root[linked]]})
 
-    links = (texts.join(cells, "id").dropDuplicates(["id", "cell"])
+    links = (pick(texts, cells.checkpoint(), "inner").dropDuplicates(["id", "cell"])
              .groupBy("component", "cell").applyInArrow(link, "a long, b long"))
     groups = connected_components(links)
     of_set = sets.join(groups, F.col("node") == F.col("id"), "left").select(
@@ -262,4 +310,5 @@ def one_document_per_group(spark: SparkSession, docs: DataFrame, **options) -> D
 
 def shingle_join_query(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return similar_documents(spark, spark.read.parquet(f"{folder}/documents.parquet"), words_each=3, percent=90)
+    return similar_documents(spark, spark.read.parquet(f"{folder}/documents.parquet"), words_each=3, percent=90,
+                             keys=meeting_keys)
