@@ -6,7 +6,9 @@ and ``DECIMAL(38, 0)`` overflows at 34!.  The factorial is therefore returned
 as a string of decimal digits, computed by an Arrow-batched Python function
 that runs on the executors.  It is meant to be applied to *distinct* values
 (see ``kvtally.operators.values.factorial_table``), so its cost grows with the
-number of distinct values, not with the number of rows.
+number of distinct values, not with the number of rows.  Within a batch each
+value's factorial continues from that of the next smaller value, in decimal
+arithmetic, so that no long number is multiplied from 1 or converted.
 
 Semantics: ``n! = 1 * 2 * ... * n``; ``"1"`` for every ``n <= 1`` (negative
 values included); null for null; a value above ``max_n`` raises an error that
@@ -25,40 +27,33 @@ def _make_factorial_udf(max_n: int):
     # Built in a closure so the function ships to Python workers by value and
     # needs nothing of this package there.
     def exact_factorial_batch(values):
+        import decimal
         import math
 
         import pyarrow as pa
 
-        powers = {}
-
-        def digits(x):
-            # str() refuses integers above 4,300 digits; split by a power of
-            # ten until the halves are small enough.
-            if x < 10 ** 4000:
-                return str(x)
-            k = (x.bit_length() * 30103 // 100000) // 2
-            p = powers.get(k)
-            if p is None:
-                p = powers[k] = 10 ** k
-            hi, lo = divmod(x, p)
-            return digits(hi) + digits(lo).zfill(k)
-
-        out = []
-        memo = {}
-        for v in values.to_pylist():
-            if v is None:
-                out.append(None)
-            elif v <= 1:
-                out.append("1")
-            elif v > max_n:
+        exact = decimal.Context(prec=decimal.MAX_PREC, Emax=decimal.MAX_EMAX, traps=[decimal.Inexact])
+
+        def product(first, last):
+            """``first * ... * last``, halved until the parts are short."""
+            if last - first < 32:
+                return decimal.Decimal(math.prod(range(first, last + 1)))
+            middle = (first + last) // 2
+            return exact.multiply(product(first, middle), product(middle + 1, last))
+
+        given = values.to_pylist()
+        found = {None: None}
+        done, factorial = 1, decimal.Decimal(1)
+        for v in sorted({v for v in given if v is not None}):
+            if v > max_n:
                 raise ValueError(
                     f"factorial argument {v} is above the limit of {max_n}")
-            else:
-                s = memo.get(v)
-                if s is None:
-                    s = memo[v] = digits(math.factorial(v))
-                out.append(s)
-        return pa.array(out, type=pa.string())
+            if v > done:
+                # each value continues from the one below it
+                factorial = exact.multiply(factorial, product(done + 1, v))
+                done = v
+            found[v] = str(factorial)
+        return pa.array([found[v] for v in given], type=pa.string())
 
     return F.arrow_udf(exact_factorial_batch, "string")
 

@@ -24,6 +24,7 @@ from kvtally.operators import values, writes
 from kvtally.session import run_dir, shared_dir
 from kvtally.sinks import dump as dump_sink
 from kvtally.sinks import text
+from kvtally.sinks.publish import publish_lines, published_lines
 from kvtally.sources import dump as dump_src
 from kvtally.sources import tables as src
 from kvtally.sources.keyspace import Keyspace, scan_table
@@ -68,16 +69,15 @@ def value_counts_job(family: DataFrame, root: str) -> DataFrame:
                                        overwrite=True)
 
 
-def run_lines(numbers: DataFrame, family: DataFrame) -> DataFrame:
-    """``table_id, line`` of both workloads: factorial lines under 0, count lines under each family table.
+def run_lines(numbers: DataFrame, family: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``table_id, line`` of each workload: factorial lines under 0, count lines under each family table.
 
     The factorials are computed at once, so a value above the limit fails here, before anything is written.
     """
     facts = _staged(values.factorial_table(numbers))
-    fact_lines = facts.select(F.lit(S.NUMBER_TABLE_ID).alias("table_id"),
-                              factorial_line().alias("line"))
     counts = fam.value_counts_per_table(family)
-    return fact_lines.unionByName(counts.select("table_id", count_line().alias("line")))
+    return (facts.select(F.lit(S.NUMBER_TABLE_ID).alias("table_id"), factorial_line().alias("line")),
+            counts.select("table_id", count_line().alias("line")))
 
 
 def run_all(numbers: DataFrame, family: DataFrame, root: str) -> DataFrame:
@@ -88,10 +88,20 @@ def run_all(numbers: DataFrame, family: DataFrame, root: str) -> DataFrame:
     whole, so no earlier output survives, not even folders of tables that have
     since become empty.  Returns ``table_id, line`` read back.
     """
-    text.write_lines_per_table(run_lines(numbers, family), root, overwrite=True)
+    facts, counts = run_lines(numbers, family)
+    text.write_lines_per_table(facts.unionByName(counts), root, overwrite=True)
     return text.read_lines_per_table(numbers.sparkSession, root)
 
 
+def publish_run(numbers: DataFrame, family: DataFrame, root: str) -> DataFrame:
+    """Both workloads as a run that readers of ``root`` see whole or not at all.
+
+    A run that fails leaves the earlier one readable.  Returns ``table_id, line`` read back.
+    """
+    publish_lines(root, *run_lines(numbers, family))
+    return published_lines(numbers.sparkSession, root)
+
+
 def factorial_job_query(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "factorial_job")
     return factorial_job(src.number_table(spark, folder), out)

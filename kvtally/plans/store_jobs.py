@@ -19,6 +19,7 @@ from kvtally.session import run_dir
 from kvtally.sinks import dump as dump_sink
 from kvtally.sinks import text
 from kvtally.sources import tables as src
+from kvtally.sources.external import ExternalTables
 from kvtally.sources.store import TableStore
 
 
@@ -116,6 +117,21 @@ def incremental_dump_query(spark: SparkSession, folder: str) -> DataFrame:
                             run_dir(spark, "incremental_dump"))
 
 
+def migrate_keyspace(store: TableStore, target: ExternalTables) -> DataFrame:
+    """Copy every stored table to another data source; returns what that source then holds."""
+    catalog = store.catalog()
+    target.write_all(store.rows(), catalog)
+    return target.tables(catalog)
+
+
+def migrate_keyspace_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored keyspace moved to ORC files, one folder per table."""
+    root = run_dir(spark, "migrate_keyspace")
+    store = TableStore(spark, f"{root}/store")
+    store.replace(_start(spark, folder), src.catalog(spark, folder))
+    return migrate_keyspace(store, ExternalTables(spark, "orc", {"path": f"{root}/moved/{{keyspace}}/{{table}}"}))
+
+
 def write_effects_query(spark: SparkSession, folder: str) -> DataFrame:
     """What every client write did when it arrived."""
     return effects.write_effects(_start(spark, folder), _good(spark, folder))
@@ -175,6 +191,10 @@ SELECT 'INSERT INTO lab2db.' || c.table_name || ' (num_key, num_val) VALUES ('
 FROM (SELECT * FROM merged EXCEPT SELECT * FROM stored) m JOIN num_tables c USING (table_id)
 """
 
+MIGRATE_KEYSPACE_SQL = """
+SELECT 0 AS table_id, num_key, num_val FROM big_numbers UNION ALL SELECT table_id, num_key, num_val FROM num_arrays
+"""
+
 WRITE_EFFECTS_SQL = f"""
 WITH {STORED_SQL},
 steps AS (

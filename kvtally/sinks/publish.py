@@ -10,16 +10,17 @@ from kvtally.sinks import text
 from kvtally.sources.versions import VersionLog
 
 
-def publish_lines(lines: DataFrame, root: str) -> int:
+def publish_lines(root: str, *parts: DataFrame) -> int:
     """Write ``table_id, line`` rows beside the earlier output and then switch readers over.
 
-    If the write fails, its files are deleted and the earlier output stays.  So does the
+    The parts of a run are written one after the other and appear together.  If a write fails, its files are deleted and the earlier output stays.  So does the
     earlier output after a switch, for those who are still reading it.  Returns the run's number.
     """
-    log = VersionLog(lines.sparkSession, f"{root}/runs")
+    log = VersionLog(parts[0].sparkSession, f"{root}/runs")
     folder = f"{root}/lines/{uuid.uuid4().hex}"
     try:
-        text.write_lines_per_table(lines, folder)
+        for number, lines in enumerate(parts):
+            text.write_lines_per_table(lines, f"{folder}/part={number}")
         return log.add({"lines": folder}, after=max(log.numbers(), default=0))
     except Exception:
         path = log._path(folder)

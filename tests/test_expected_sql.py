@@ -57,6 +57,7 @@ CASES = [
     (t.roll_back_store_query, t.ROLL_BACK_STORE_SQL),
     (t.revert_writes_query, t.REVERT_WRITES_SQL),
     (t.incremental_dump_query, t.INCREMENTAL_DUMP_SQL),
+    (t.migrate_keyspace_query, t.MIGRATE_KEYSPACE_SQL),
     (t.write_effects_query, t.WRITE_EFFECTS_SQL),
     (t.table_agreement_query, t.TABLE_AGREEMENT_SQL),
 ]

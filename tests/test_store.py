@@ -11,6 +11,7 @@ from kvtally.operators import effects
 from kvtally.plans import store_jobs as t
 from kvtally.sinks import text
 from kvtally.sinks.publish import publish_lines, published_lines
+from kvtally.sources.external import ExternalTables
 from kvtally.sources.store import TableStore
 from kvtally.sources.versions import VersionConflict
 from tests.conftest import as_multiset, assert_same_as_sql
@@ -109,19 +110,43 @@ def test_failed_runs_leave_the_earlier_lines(spark, scratch):
     old = spark.createDataFrame([(1, "old")], "table_id int, line string")
     broken = spark.range(4, numPartitions=4).selectExpr(
         "1 AS table_id", "if(id = 3, raise_error('broken off'), 'new') AS line")
-    publish_lines(old, f"{scratch}/published")
+    publish_lines(f"{scratch}/published", old)
     text.write_lines_per_table(old, f"{scratch}/plain")
-    for write in (lambda: publish_lines(broken, f"{scratch}/published"),
+    for write in (lambda: publish_lines(f"{scratch}/published", broken),
                   lambda: text.write_lines_per_table(broken, f"{scratch}/plain", overwrite=True)):
         with pytest.raises(Exception, match="broken off"):
             write()
     assert published_lines(spark, f"{scratch}/published").collect() == [(1, "old")]
     assert text.read_lines_per_table(spark, f"{scratch}/plain").collect() == [(1, "old")]
     assert len(os.listdir(f"{scratch}/published/lines")) == 1
-    publish_lines(old.limit(0), f"{scratch}/published")
+    publish_lines(f"{scratch}/published", old.limit(0))
     assert published_lines(spark, f"{scratch}/published").collect() == []
 
 
+def test_runs_appear_with_all_their_parts(spark, scratch):
+    lines = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "table_id int, line string")
+    publish_lines(scratch, lines.filter("table_id = 0"), lines.filter("table_id > 0"))
+    assert as_multiset(published_lines(spark, scratch).collect()) == as_multiset(lines.collect())
+    broken = lines.selectExpr("table_id", "raise_error('broken off') AS line")
+    with pytest.raises(Exception, match="broken off"):
+        publish_lines(scratch, lines.limit(1), broken)
+    assert published_lines(spark, scratch).count() == 3
+
+
+@pytest.mark.parametrize("fmt", ["orc", "parquet", "csv"])
+def test_keyspace_moves_to_another_format(spark, scratch, fmt):
+    store = TableStore(spark, f"{scratch}/store")
+    rows = [(0, 1, None), (0, -2, (1 << 63) - 1), (1, 1, -(1 << 63))]
+    store.replace(spark.createDataFrame(rows, ROWS), _catalog(spark))
+    target = ExternalTables(spark, fmt, {"path": f"{scratch}/moved/{{keyspace}}/{{table}}"})
+    for _ in range(2):
+        assert as_multiset(t.migrate_keyspace(store, target).collect()) == as_multiset(rows)
+    assert as_multiset(target.table("BIG_NUMBERS1").collect()) == as_multiset([r[1:] for r in rows[:2]])
+    assert target.table("num_arr2").count() == 0
+    with pytest.raises(ValueError, match="names the table"):
+        ExternalTables(spark, fmt, {"path": scratch})
+
+
 def test_three_programs_share_only_the_store(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
