@@ -24,7 +24,6 @@ UNKNOWN = "und"
 #: Trigrams are counted in this many hashed slots, so the model's size is fixed per language.
 SLOTS = 1 << 16
 STEPS = 8
-MAX_LANGUAGES = 3
 _LETTER = regex.compile(r"\p{L}").search
 
 
@@ -120,7 +119,7 @@ def document_shares(data: np.ndarray, offsets: np.ndarray, model: LanguageModel)
     lone = np.add.reduceat(np.log(np.maximum(fit, 1e-30)), first, axis=0)
     reached_now = lone[np.arange(len(words)), order[:, 0]].astype(float)
     penalty = np.log(words + 1.0)
-    for size in range(2, min(MAX_LANGUAGES, len(model.languages)) + 1):
+    for size in range(2, len(model.languages) + 1):
         # a larger set cannot reach more than all languages together do
         open_ = np.flatnonzero(reached - reached_now > penalty)
         if not len(open_):
