@@ -116,10 +116,12 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, matrix in matrices(batches):
             for table, (names, sizes, steps) in enumerate(places.value):
+                # a small table's share may hold fewer than the query itself and k others
+                wanted = max(share * sizes.sum(), min(k + 1, sizes.sum()))
                 for row, at in enumerate(shared.value.place(table, matrix)):
                     away = np.maximum(0, np.maximum(steps - at, at - steps - 1))
                     order = np.argsort((away ** 2).sum(axis=1), kind="stable")
-                    visits = int(np.searchsorted(np.cumsum(sizes[order]), share * sizes.sum())) + 1
+                    visits = int(np.searchsorted(np.cumsum(sizes[order]), wanted)) + 1
                     chosen = order[:visits]
                     yield pa.RecordBatch.from_pydict({
                         "bucket": pa.array(names[chosen], pa.string()),

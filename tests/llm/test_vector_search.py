@@ -55,6 +55,19 @@ def test_near_neighbours_are_found(spark):
     assert hits >= 0.9 * 300
 
 
+def test_small_tables_give_all_neighbours(spark):
+    for size in (1, 3, 6, 11):
+        # every second vector repeats the one before it, so distances tie
+        matrix = np.repeat(np.random.default_rng(size).normal(size=(size, 8)), 2, axis=0)[:size].astype(np.float32).astype(float)
+        table = vectors.usable_vectors(_table(spark, [(i, row.tolist()) for i, row in enumerate(matrix)]), zero=False)
+        got = lsh_search.nearest_neighbours(spark, table, table, 10).collect()
+        want = set()
+        for i in range(size):
+            away = {j: float(np.sqrt(((matrix[i] - matrix[j]) ** 2).sum())) for j in range(size) if j != i}
+            want |= {(i, n + 1, j) for n, j in enumerate(sorted(away, key=lambda j: (away[j], j)))}
+        assert {(r.query_id, r.rank, r.vec_id) for r in got} == want
+
+
 def test_empty_tables_give_empty_results(spark):
     none = vectors.usable_vectors(_table(spark, []), zero=False)
     assert exact_topk.exact_top_k(spark, none, none, 3).count() == 0
