@@ -134,11 +134,28 @@ def _keys(line: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def _near_kept_lines(pairs: DataFrame) -> DataFrame:
+    """The ``later`` lines to remove so that each is near a line that stays, for pairs ``earlier, later``.
+
+    A line that is later in no pair stays, and those near it go with all their pairs.
+    This repeats until no pair is left, so only pairs still undecided are read again.
+    """
+    removed = pairs.select("later").limit(0)
+    pairs = pairs.checkpoint()
+    while not pairs.isEmpty():
+        waiting = pairs.select(F.col("later").alias("earlier"))
+        gone = pairs.join(waiting, "earlier", "left_anti").select("later").distinct().checkpoint()
+        removed = removed.union(gone)
+        pairs = (pairs.join(gone, "later", "left_anti")
+                 .join(gone.select(F.col("later").alias("earlier")), "earlier", "left_anti").checkpoint())
+    return removed
+
+
 def repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, edits: int = MAX_EDITS) -> DataFrame:
     """``line_hash, first_doc, near``: the lines that repeat, by the hash of their text.
 
     ``first_doc`` is the smallest id of a document with the line.  ``near`` is
-    true if another line, first seen in an earlier document (or in the same one
+    true if a line that stays, first seen in an earlier document (or in the same one
     with a smaller hash), is within ``edits`` of it.
     """
     line = F.col("line")
@@ -159,9 +176,11 @@ def repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, edits:
              .groupBy("a").agg(F.min("line").alias("line"), F.min("doc_id").alias("first_doc")))
     left, right = texts.alias("l"), texts.select(F.col("a").alias("b"), F.col("line").alias("line_b"),
                                                  F.col("first_doc").alias("first_b"))
-    later = F.when(F.struct("first_doc", "a") < F.struct("first_b", "b"), F.col("b")).otherwise(F.col("a"))
-    near = (_near_pairs(pairs.join(left, "a").join(right, "b"), edits)
-            .select(later.alias("line_hash")).distinct().withColumn("near", F.lit(True)))
+    in_order = F.struct("first_doc", "a") < F.struct("first_b", "b")
+    near = (_near_kept_lines(_near_pairs(pairs.join(left, "a").join(right, "b"), edits).select(
+        F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("earlier"),
+        F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("later")))
+        .select(F.col("later").alias("line_hash"), F.lit(True).alias("near")))
     return (seen.join(near, "line_hash", "left").filter("times > 1 OR near")
             .select("line_hash", "first_doc", F.coalesce("near", F.lit(False)).alias("near")))
 
@@ -171,7 +190,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_characters: in
     """``docs`` with ``text`` reduced to lines not seen before, and ``lines, lines_dropped``.
 
     Documents come in order of ``doc_id``, null last.  A line stays where it
-    stands first; a line near an earlier one goes everywhere.  Lines shorter
+    stands first; a line near an earlier one that stays goes everywhere.  Lines shorter
     than ``min_characters`` always stay.  A null text stays null with no lines.
     Documents that share an id count as one document, of which each copy keeps
     its lines.  Other columns are passed on as they are.
