@@ -166,3 +166,20 @@ def test_files_of_one_name_in_two_folders_are_kept_apart(spark, scratch):
     parsed = dump_src.parse_dump(dump_src.read_text_lines(spark, f"{scratch}/*/dump.cql"))
     got = dump_src.insert_rows(parsed).select("num_key", "num_val").collect()
     assert as_multiset(got) == as_multiset([(0, 7), (1, 7)])
+
+
+def test_memory_of_a_task_does_not_follow_the_dump(spark, scratch):
+    """Lines are numbered where they are read, and winners are kept in a hash table, not sorted."""
+    from kvtally.plans.jobs import dump_winners
+
+    spark.range(50).selectExpr("concat('INSERT INTO ks.t (num_key, num_val) VALUES (', id % 7, ', ', id, ');')").coalesce(1).write.text(
+        f"{scratch}/long")
+    lines = dump_src.read_text_lines(spark, f"{scratch}/long")
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(1, 51))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "value" not in "".join(x for x in plan.splitlines() if "Exchange" in x or "Sort" in x)
+    rows = dump_src.parse_dump(lines, 8, tasks=3)
+    won = dump_winners(rows, spark.createDataFrame([(4, "t")], "table_id int, table_name string"), "ks")
+    assert sorted(tuple(r) for r in won.collect()) == [(4, k, max(v for v in range(50) if v % 7 == k)) for k in range(7)]
+    last = won._jdf.queryExecution().sparkPlan().toString().splitlines()[0]
+    assert "HashAggregate" in last
