@@ -58,7 +58,8 @@ def run_stored_keyspace_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_by_day(store: TableStore, good: DataFrame, work: str) -> None:
     """Merge good writes day by day as they arrived (UTC), each day giving a version of its own."""
-    (good.withColumn("day", F.date_format(F.to_utc_timestamp("arrived_at", F.current_timezone()), "yyyy-MM-dd"))
+    day = F.date_format(F.to_utc_timestamp("arrived_at", F.current_timezone()), "yyyy-MM-dd").alias("day")
+    (good.select("table_id", "num_key", "num_val", "written_at", "write_id", day)
      .write.partitionBy("day").parquet(f"{work}/days"))
     days = store.spark.read.parquet(f"{work}/days")
     for row in days.select("day").distinct().orderBy("day").collect():

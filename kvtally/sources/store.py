@@ -8,14 +8,15 @@ adds the last write of each key as a delta beside the stored rows, so it writes
 as much as the log holds, whatever the size of the tables, and merges of any parts
 of a log in any order add up to the same tables.  Readers put stored rows and deltas
 together; once the deltas have grown to a share of the stored rows, the next merge
-rewrites both as one.
+rewrites both as one.  Rewriting moves every row once: what is dealt out by key is sorted
+by table and key and written as it is, and a reader of one table skips the pages of others.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kvtally import schema as S
@@ -27,6 +28,17 @@ KEY = ["table_id", "num_key"]
 
 #: Deltas are merged into the stored rows once they hold this share of their bytes.
 COMPACT_SHARE = 0.5
+#: From this share on, deltas are sorted together with the stored rows; the keys of smaller ones are looked up.
+SORT_SHARE = 0.05
+
+
+def _sorted_together(base: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Stored rows with deltas merged in: the last write of each key that a delta has, all rows of other keys."""
+    key = Window.partitionBy(*KEY)
+    last = key.orderBy(*(F.desc_nulls_last(name) for name in ("written_at", "write_id", "num_val")))
+    return (base.withColumn("new", F.lit(False)).unionByName(deltas.withColumn("new", F.lit(True)))
+            .withColumn("place", F.row_number().over(last)).withColumn("touched", F.max("new").over(key))
+            .filter("place = 1 OR NOT touched").select(base.columns))
 
 
 class TableStore:
@@ -122,10 +134,9 @@ class TableStore:
         state = self._state()
         delta = self._write(writes.last_writes(good), False)
         deltas = [*state["deltas"], delta]
-        size = sum(self.log.size(f"{self.folder}/data/{name}") for name in deltas)
-        if size <= self.compact_share * self.log.size(f"{self.folder}/data/{state['base']}"):
+        if self._share(state["base"], deltas) <= self.compact_share:
             return self._add(state["tables"], state["base"], deltas, state["version"], state["oldest"])
-        whole = self._write(self._rows({**state, "deltas": deltas}), True)
+        whole = self._write(_sorted_together(self._read([state["base"]]), self._read(deltas)), False)
         return self._add(state["tables"], whole, [], state["version"], state["oldest"])
 
     # -- reading ---------------------------------------------------------
@@ -135,16 +146,23 @@ class TableStore:
         return self.spark.createDataFrame([(i, name) for name, i in self._state()["tables"].items()],
                                           "table_id int, table_name string")
 
-    def _rows(self, state: dict, ids: list[int] | None = None) -> DataFrame:
-        def read(*names: str) -> DataFrame:
-            rows = self.spark.read.schema(ROWS).parquet(*(f"{self.folder}/data/{name}" for name in names))
-            return rows if ids is None else rows.filter(F.col("table_id").isin(ids))
+    def _share(self, base: str, deltas: list[str]) -> float:
+        """Bytes of the deltas for each byte of the stored rows."""
+        size = sum(self.log.size(f"{self.folder}/data/{name}") for name in deltas)
+        return size / max(self.log.size(f"{self.folder}/data/{base}"), 1)
+
+    def _read(self, names: list[str], ids: list[int] | None = None) -> DataFrame:
+        rows = self.spark.read.schema(ROWS).parquet(*(f"{self.folder}/data/{name}" for name in names))
+        return rows if ids is None else rows.filter(F.col("table_id").isin(ids))
 
-        base = read(state["base"])
+    def _rows(self, state: dict, ids: list[int] | None = None) -> DataFrame:
+        base = self._read([state["base"]], ids)
         if not state["deltas"]:
             return base
+        deltas = self._read(state["deltas"], ids)
+        if self._share(state["base"], state["deltas"]) > SORT_SHARE:
+            return _sorted_together(base, deltas)
         # only stored rows that a delta touches are compared with it; the others pass through
-        deltas = read(*state["deltas"])
         touched = deltas.select(*KEY).distinct()
         return base.join(touched, KEY, "left_anti").unionByName(
             writes.last_writes(base.join(touched, KEY, "left_semi").unionByName(deltas)))

@@ -156,3 +156,17 @@ def test_three_programs_share_only_the_store(spark, data_dir, scratch):
                               cwd=repo, capture_output=True, text=True, timeout=600)
         assert done.returncode == 0, done.stderr[-2000:]
     assert_same_as_sql(text.read_lines_per_table(spark, f"{scratch}/out"), t.RUN_STORED_KEYSPACE_SQL, folder)
+
+
+def test_large_deltas_move_each_stored_row_once(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store", compact_share=100)
+    stored = spark.range(300).selectExpr("1 AS table_id", "id DIV 2 AS num_key", "5L AS num_val")  # every row twice
+    store.replace(stored, _catalog(spark))
+    store.merge(spark.range(100).selectExpr("1 AS table_id", "id AS num_key", "CAST(NULL AS long) AS num_val",
+                                            "timestamp_seconds(id) AS written_at", "id AS write_id"))
+    rows = store.rows()
+    assert _values(store) == as_multiset([(1, k, None) for k in range(100)] + [(1, k, 5) for k in range(100, 150)] * 2)
+    assert rows._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    compacted = TableStore(spark, f"{scratch}/store", compact_share=0)
+    compacted.merge(spark.createDataFrame([], "table_id int, num_key long, num_val long, written_at timestamp, write_id long"))
+    assert _values(compacted) == _values(store, version=2)
