@@ -5,20 +5,21 @@ Every adjacent pair with a merge rank waits in the bucket of that rank, and a
 two-level bitmap names the buckets in use, so the next merge is found with two
 find-first-set steps however much is waiting.  Tokens form a linked list over
 byte positions; an entry whose tokens have changed since it was queued is
-skipped when it comes up.  One queue serves many new words together, or one
-part of a million letters, at the same cost per byte.
+skipped when it comes up.  One queue serves the different words of many texts
+together, and all pairs of a bucket are joined at once, as numpy arrays.  Nothing is
+remembered from one batch of texts to the next, so a worker's memory stays that of a batch.
 """
 
 from __future__ import annotations
 
 import base64
-import gc
 import hashlib
 import os
 from collections.abc import Iterator
-from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,12 +27,10 @@ from kvtally.llm.text_arrays import row_chunks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose encoding a Python worker remembers, each of at most 64 characters.
-REMEMBERED = 1_500_000
-#: New words merged by one queue.
-QUEUED = 20_000
+#: Bytes of text whose words go through one queue.
+QUEUED_BYTES = 16_000_000
 
-_GAP = (1 << 17) - 1  # stands between two parts and pairs with nothing
+_GAP = -1  # stands between two parts and pairs with nothing
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,53 +39,75 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _slices(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The slices of ``values`` that begin at ``starts``, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class BytePairEncoder:
     """Encodes and decodes texts by merge ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
-        self.ranks = ranks
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        self.pairs: dict[int, int] = {}  # two neighbouring tokens -> the token they join to
+        tokens = [b""] * (max(ranks.values()) + 1)
+        pairs = []  # two neighbouring tokens and the token they join to
         for token, rank in ranks.items():
-            self.tokens[rank] = token
+            tokens[rank] = token
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    self.pairs[left << 17 | right] = rank
-        self.letters = [ranks[bytes([i])] for i in range(256)]
+                    pairs.append((left << 32 | right, rank))
+        pairs.append((np.iinfo(np.int64).max, -1))
+        self.pairs, self.joined = np.array(sorted(pairs), np.int64).T.copy()
+        self.sizes = np.array([len(token) for token in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.letters = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+        self.letter_pairs = self.rank(np.repeat(self.letters, 256), np.tile(self.letters, 256)).reshape(256, 256)
+        # tokens that can form a pair of lower rank than their own
+        self.may_lower = np.zeros(len(tokens), bool)
+        for part in (self.pairs[:-1] >> 32, self.pairs[:-1] & 0xFFFFFFFF):
+            self.may_lower[part[self.joined[:-1] < part]] = True
         self.split = regex.compile(pattern).findall
         self.space_after_space = regex.compile(r"\s ").search
-        self.words: dict[str, list[int]] = {}  # ids of a space and the word after it
-
-    def merge(self, parts: list[bytes]) -> list[list[int]]:
-        """Token ids of each part: always join its leftmost pair of lowest rank."""
-        pairs, tokens = self.pairs.get, self.tokens
-        token = [_GAP]
-        for part in parts:
-            token += map(self.letters.__getitem__, part)
-            token.append(_GAP)
-        n = len(token)
-        after = list(range(1, n + 2))  # where the next token starts; 0 inside a token
-        before = list(range(-1, n + 1))
-        buckets: dict[int, list[int]] = {}
-        groups, words = 0, [0] * ((len(tokens) >> 8) + 1)  # bit g of groups: words[g] is not 0
-
-        def add(rank: int, start: int) -> None:
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens, -1 if they do not join."""
+        keys = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[at] == keys, self.joined[at], -1)
+
+    def merge(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all parts and their number in each: always join a part's leftmost pair of lowest rank."""
+        data = np.frombuffer(b"".join((b"\0", b"\0".join(parts), b"\0")), np.uint8)
+        gaps = np.cumsum([0, *(len(part) + 1 for part in parts)])
+        token = self.letters[data]
+        token[gaps] = _GAP
+        after = np.arange(1, len(token) + 1, dtype=np.int32)  # where the next token starts; 0 inside a token
+        before = np.arange(-1, len(token) - 1, dtype=np.int32)
+        buckets: dict[int, list[np.ndarray]] = {}
+        groups, words = 0, [0] * ((len(self.sizes) >> 8) + 1)  # bit g of groups: words[g] is not 0
+
+        def add(ranks: np.ndarray, starts: np.ndarray) -> None:
             nonlocal groups
-            if rank in buckets:
-                buckets[rank].append(start)
-            else:
-                buckets[rank] = [start]
-                groups |= 1 << (rank >> 8)
-                words[rank >> 8] |= 1 << (rank & 255)
-
-        for start, (left, right) in enumerate(zip(token, token[1:])):
-            rank = pairs(left << 17 | right)
-            if rank is not None:
+            known = np.flatnonzero(ranks >= 0)
+            order = known[np.argsort(ranks[known], kind="stable")]
+            ranks, starts = ranks[order], starts[order]
+            cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+            first = 0
+            for rank, end in zip(ranks[np.append(cuts - 1, len(ranks) - 1)].tolist() if len(ranks) else (),
+                                 [*cuts.tolist(), len(ranks)]):
                 if rank in buckets:
-                    buckets[rank].append(start)
+                    buckets[rank].append(starts[first:end])
                 else:
-                    add(rank, start)
+                    buckets[rank] = [starts[first:end]]
+                    groups |= 1 << (rank >> 8)
+                    words[rank >> 8] |= 1 << (rank & 255)
+                first = end
+
+        ranks = self.letter_pairs[data[:-1], data[1:]]
+        ranks[(token[:-1] == _GAP) | (token[1:] == _GAP)] = -1
+        add(ranks, np.arange(len(ranks), dtype=np.int32))
         while groups:
             group = (groups & -groups).bit_length() - 1
             word = words[group]
@@ -94,88 +115,78 @@ class BytePairEncoder:
             words[group] = word = word & (word - 1)
             if not word:
                 groups &= groups - 1
-            waiting = buckets.pop(joined)
+            waiting = np.concatenate(buckets.pop(joined))
             waiting.sort()
-            size, held = len(tokens[joined]), 0
-            for start in waiting:
-                middle = after[start]
-                if not middle or after[middle] - start != size or token[middle] == _GAP:
-                    continue  # stale
-                if start < held:  # a pair of lower rank has come up in this part and goes first
-                    add(joined, start)
-                    continue
-                end = after[middle]
-                after[start], after[middle], before[end], token[start] = end, 0, start, joined
-                rank = pairs(joined << 17 | token[end])
-                if rank is not None:
-                    if rank in buckets:
-                        buckets[rank].append(start)
-                    else:
-                        add(rank, start)
-                    if rank < joined:
-                        held = token.index(_GAP, start)
-                left = before[start]
-                rank = pairs(token[left] << 17 | joined)
-                if rank is not None:
-                    if rank in buckets:
-                        buckets[rank].append(left)
-                    else:
-                        add(rank, left)
-                    if rank < joined:
-                        held = token.index(_GAP, start)
-        out, ids, start = [], [], 1
-        while start < n:
-            if token[start] == _GAP:
-                out.append(ids)
-                ids = []
-            else:
-                ids.append(token[start])
-            start = after[start]
-        return out
-
-    def encode_parts(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text, all parts of all texts in one queue."""
-        parts = [self.split(text) for text in texts]
-        merged = iter(self.merge([part.encode() for own in parts for part in own]))
-        return [list(chain.from_iterable(islice(merged, len(own)))) for own in parts]
-
-    def learn(self, texts: list[str]) -> None:
-        """Encode the words of these texts that are not yet remembered."""
-        new: set[str] = set()
+            middle = after[waiting]
+            fresh = (after[middle] - waiting == self.sizes[joined]) & (token[middle] != _GAP)
+            fresh[1:] &= waiting[1:] != waiting[:-1]
+            waiting, middle = waiting[fresh], middle[fresh]
+            if not len(waiting):
+                continue
+            start = waiting
+            shared = start[1:] == middle[:-1]
+            if shared.any():  # of pairs that share tokens, every other one is joined, from the left
+                place = np.arange(len(start))
+                run = np.maximum.accumulate(np.where(np.append(True, ~shared), place, 0))
+                start, middle = start[(place - run) % 2 == 0], middle[(place - run) % 2 == 0]
+            end = after[middle]
+            if len(start) > 1 and self.may_lower[joined]:
+                left = token[before[start]]
+                left[1:][end[:-1] == start[1:]] = joined
+                new = np.stack((self.rank(np.full(len(end), joined), token[end]), self.rank(left, np.full(len(end), joined))))
+                lower = ((new >= 0) & (new < joined)).any(axis=0)
+                if lower.any():  # what is right of a new pair of lower rank in its part waits for that pair
+                    part = np.searchsorted(gaps, start)
+                    earlier = np.cumsum(lower) - lower
+                    now = earlier == earlier[np.searchsorted(part, part)]
+                    if not now.all():
+                        add(np.full(len(waiting), joined), waiting)
+                        start, middle, end = start[now], middle[now], end[now]
+            after[start], after[middle], before[end], token[start] = end, 0, start, joined
+            left, own = before[start], np.full(len(start), joined)
+            add(self.rank(np.concatenate((own, token[left])), np.concatenate((token[end], own))), np.concatenate((start, left)))
+        kept = np.flatnonzero((after > 0) & (token != _GAP))
+        return token[kept], np.diff(np.searchsorted(kept, gaps))
+
+    def encode_parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts and their number in each, all parts of all texts in one queue."""
+        parts: list[bytes] = []
+        ends = [0]
         for text in texts:
-            new.update(set(text.split(" ")[1:]).difference(self.words))
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            new = set().union(*(text.split(" ")[1:] for text in texts))
-        short = [word for word in new if len(word) <= 64]
-        for first in range(0, len(short), QUEUED):
-            some = short[first:first + QUEUED]
-            self.words.update(zip(some, self.encode_parts([" " + word for word in some])))
+            parts.extend(map(str.encode, self.split(text)))
+            ends.append(len(parts))
+        ids, counts = self.merge(parts)
+        return ids, np.diff(np.append(0, np.cumsum(counts))[ends])
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text.
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Token ids of each text of a string column without nulls.
 
         The pattern never matches across the step from another character to a
-        space, so each word with the space before it is encoded on its own and
-        remembered.  Where a space follows other white space that does not
-        hold, and the text is split as a whole.
+        space, so each different word with the space before it is encoded once.
+        Where a space follows other white space that does not hold, and the text
+        is split as a whole.
         """
-        if self.space_after_space(text):
-            return self.encode_parts([text])[0]
-        first, *rest = text.split(" ")
-        ids = self.encode_parts([first])[0]
-        try:
-            ids.extend(chain.from_iterable(map(self.words.__getitem__, rest)))
-        except KeyError:
-            words = self.words
-            missing = [word for word in rest if word not in words]
-            found = dict(zip(missing, self.encode_parts([" " + word for word in missing])))
-            ids = self.encode_parts([first])[0]
-            ids.extend(chain.from_iterable(found[word] if word in found else words[word] for word in rest))
-        return ids
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        listed = texts.to_pylist()
+        whole = [self.space_after_space(text) is not None for text in listed]
+        cut = pc.split_pattern(pc.if_else(pa.array(whole, pa.bool_()), "", texts), " ")
+        coded = cut.flatten().dictionary_encode()
+        code, bounds = coded.indices.to_numpy().copy(), cut.offsets.to_numpy()
+        code[bounds[:-1]] = len(coded.dictionary) + np.arange(len(listed))  # no space before the first word
+        words = [" " + word for word in coded.dictionary.to_pylist()]
+        words += [text if own else text.partition(" ")[0] for text, own in zip(listed, whole)]
+        ids, sizes = self.encode_parts(words)
+        starts = np.cumsum(sizes) - sizes
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            own = code[first:last]
+            yield _slices(ids, starts[own], sizes[own])
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text."""
+        return next(self.encode_all(pa.array([text], pa.string()))).tolist()
+
+    def decode(self, ids: list[int] | np.ndarray) -> bytes:
+        ids = np.asarray(ids, np.int64)
+        return _slices(self.bytes, self.starts[ids], self.sizes[ids]).tobytes()
 
 
 _encoders: dict[str, BytePairEncoder] = {}  # by vocabulary; a Python worker keeps the last one
@@ -193,23 +204,20 @@ def encode_documents(spark: SparkSession, docs: DataFrame, ranks_path: str, *, k
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.disable()  # the remembered ids form no cycles, and scanning them takes longer than encoding
         encoder = _encoders.get(ranks_path)
         if encoder is None:
             _encoders.clear()
             encoder = _encoders[ranks_path] = BytePairEncoder(ranks.value)
-        names = [str(i) for i in range(len(encoder.tokens))]
+        names = np.array([b"%d " % i for i in range(len(encoder.sizes))])
         for batch in batches:
-            for rows in row_chunks(batch, chunk_bytes=32_000_000):
-                texts = rows.column("text").fill_null("").to_pylist()
-                encoder.learn(texts)
+            for rows in row_chunks(batch, chunk_bytes=QUEUED_BYTES):
                 counts, all_ids, id_digests, text_digests = [], [], [], []
-                for text in texts:
-                    ids = encoder.encode(text)
+                for ids in encoder.encode_all(rows.column("text").fill_null("")):
                     counts.append(len(ids))
                     if keep_ids:
                         all_ids.append(ids)
-                    id_digests.append(hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest())
+                    listed = names[ids].tobytes().translate(None, b"\0")[:-1]
+                    id_digests.append(hashlib.sha256(listed).hexdigest())
                     text_digests.append(hashlib.sha256(encoder.decode(ids)).hexdigest())
                 columns = {"doc_id": rows.column(0), "n_tokens": pa.array(counts, pa.int64()),
                            "ids_sha256": pa.array(id_digests, pa.string()),
