@@ -15,7 +15,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +65,8 @@ class BytePairEncoder:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.letters = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        self.letter_pairs = self.rank(np.repeat(self.letters, 256), np.tile(self.letters, 256)).reshape(256, 256)
+        self.letter_pairs = self.rank(
+            np.repeat(self.letters, 256), np.tile(self.letters, 256)).reshape(256, 256).astype(np.int32)
         # tokens that can form a pair of lower rank than their own
         self.may_lower = np.zeros(len(tokens), bool)
         for part in (self.pairs[:-1] >> 32, self.pairs[:-1] & 0xFFFFFFFF):
@@ -148,15 +151,17 @@ class BytePairEncoder:
         kept = np.flatnonzero((after > 0) & (token != _GAP))
         return token[kept], np.diff(np.searchsorted(kept, gaps))
 
-    def encode_parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts and their number in each, all parts of all texts in one queue."""
-        parts: list[bytes] = []
-        ends = [0]
+    def encode_parts(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts and their number in each, the different parts of all texts in one queue."""
+        numbers: dict[str, int] = {}
+        listed, ends = array("q"), array("q", [0])
         for text in texts:
-            parts.extend(map(str.encode, self.split(text)))
-            ends.append(len(parts))
-        ids, counts = self.merge(parts)
-        return ids, np.diff(np.append(0, np.cumsum(counts))[ends])
+            listed.extend([numbers.setdefault(part, len(numbers)) for part in self.split(text)])
+            ends.append(len(listed))
+        ids, counts = self.merge([part.encode() for part in numbers])
+        parts = np.array(listed, np.int64)
+        sizes = counts[parts]
+        return _slices(ids, (np.cumsum(counts) - counts)[parts], sizes), np.diff(np.append(0, np.cumsum(sizes))[ends])
 
     def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Token ids of each text of a string column without nulls.
@@ -166,15 +171,14 @@ class BytePairEncoder:
         Where a space follows other white space that does not hold, and the text
         is split as a whole.
         """
-        listed = texts.to_pylist()
-        whole = [self.space_after_space(text) is not None for text in listed]
+        whole = [self.space_after_space(text.as_py()) is not None for text in texts]
         cut = pc.split_pattern(pc.if_else(pa.array(whole, pa.bool_()), "", texts), " ")
         coded = cut.flatten().dictionary_encode()
         code, bounds = coded.indices.to_numpy().copy(), cut.offsets.to_numpy()
-        code[bounds[:-1]] = len(coded.dictionary) + np.arange(len(listed))  # no space before the first word
-        words = [" " + word for word in coded.dictionary.to_pylist()]
-        words += [text if own else text.partition(" ")[0] for text, own in zip(listed, whole)]
-        ids, sizes = self.encode_parts(words)
+        code[bounds[:-1]] = len(coded.dictionary) + np.arange(len(texts))  # no space before the first word
+        words = (" " + word.as_py() for word in coded.dictionary)
+        firsts = (text.as_py() if own else text.as_py().partition(" ")[0] for text, own in zip(texts, whole))
+        ids, sizes = self.encode_parts(chain(words, firsts))
         starts = np.cumsum(sizes) - sizes
         for first, last in zip(bounds[:-1], bounds[1:]):
             own = code[first:last]

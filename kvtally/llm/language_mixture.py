@@ -136,8 +136,8 @@ def document_shares(data: np.ndarray, offsets: np.ndarray, model: LanguageModel)
 
 
 def predict_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel,
-                      keep: list[str | Column] = ()) -> DataFrame:
-    """``keep`` columns and ``lang_pred, score, languages`` for every row of ``docs``.
+                      keep: list[str | Column] = (), keep_text: bool = False) -> DataFrame:
+    """``keep`` columns, ``text_`` with ``keep_text``, and ``lang_pred, score, languages`` for every row of ``docs``.
 
     ``languages`` lists the chosen languages with their shares, largest first;
     ``lang_pred`` is the first and ``score`` its share.  A text that is null or
@@ -145,8 +145,9 @@ def predict_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel
     text if the model knows no language.
     """
     shared = spark.sparkContext.broadcast(model)
-    kept = docs.select(*keep).schema
-    names = kept.names
+    sent = docs.select(*keep, F.col("text").alias("text_"))
+    kept = [f for f in sent.schema if keep_text or f.name != "text_"]
+    names = [f.name for f in kept]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.array([*shared.value.languages, UNKNOWN], object)
@@ -166,7 +167,7 @@ def predict_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return docs.select(*keep, F.col("text").alias("text_")).mapInArrow(
+    return sent.mapInArrow(
         predict, f"{schema}{', ' if schema else ''}lang_pred string, score double, "
                  "languages array<struct<lang: string, share: double>>")
 
@@ -179,8 +180,11 @@ def documents_in_known_languages(spark: SparkSession, docs: DataFrame) -> DataFr
     model = fit_languages(docs)
     if not len(model.languages):
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = predict_languages(spark, docs, model, keep=[F.struct(*docs.columns).alias("row")])
-    return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
+    # the text goes to the tasks' workers once, not in the row as well
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    found = predict_languages(spark, docs, model, keep=[others], keep_text=True)
+    return found.filter(F.col("lang_pred") != UNKNOWN).select(*[
+        F.col("text_").alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def language_mixture_query(spark: SparkSession, folder: str) -> DataFrame:

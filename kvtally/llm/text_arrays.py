@@ -11,9 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled together; bounds the memory of a Python worker.
 CHUNK_BYTES = 2_000_000
+#: Bytes of text hashed together; the numbers for each byte take many times its room.
+HASHED_BYTES = 1 << 17
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -41,7 +44,9 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and where each text starts; null is an empty text."""
-    column = column.fill_null("").cast(pa.large_string())
+    if column.null_count:  # else the texts need not be copied
+        column = column.fill_null("")
+    column = column.cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
@@ -53,7 +58,8 @@ def row_chunks(batch: pa.RecordBatch, column: str = "text",
     """Slices of a batch holding about ``chunk_bytes`` of text each, at least one row."""
     if not batch.num_rows:
         return
-    _, offsets = text_bytes(batch.column(column))
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy()
+    offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
     start = 0
     while start < batch.num_rows:
         end = int(np.searchsorted(offsets, offsets[start] + chunk_bytes, "right")) - 1
@@ -79,7 +85,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     out = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
-        last = max(int(np.searchsorted(ends, starts[first] + CHUNK_BYTES, "right")), first + 1)
+        last = max(int(np.searchsorted(ends, starts[first] + HASHED_BYTES, "right")), first + 1)
         low, high = starts[first], ends[last - 1]
         terms = _BYTE_CODE[data[low:high]] * _powers(_BASE, high - low)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
