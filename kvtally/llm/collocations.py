@@ -69,7 +69,7 @@ class Words:
         self.plain, self.tables = _PLAIN[data], tables
         self.starts, self.ends, words = word_spans(self.plain, offsets)
         self.hashes = word_hashes(self.plain, self.starts, self.ends)
-        self.piece = np.cumsum(self.plain == _PIECE_END)[self.starts]
+        self.piece = np.searchsorted(np.flatnonzero(self.plain == _PIECE_END), self.starts)
         self.text = np.repeat(np.arange(len(words)), words)
 
     def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +129,7 @@ def merged_stripes(docs: DataFrame, tables: list[np.ndarray]) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_chunks(batch, chunk_bytes=COUNTED_BYTES):
+            for rows in row_chunks(batch):
                 yield from count_phrases(rows, shared.value)
 
     return (docs.mapInArrow(count, "lang string, words int, prefix string, followers array<struct<next: string, n: long>>")
@@ -144,7 +144,9 @@ def frequent_keys(docs: DataFrame, length: int, tables: list[np.ndarray], min_co
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_chunks(batch, chunk_bytes=COUNTED_BYTES):
-                keys, counts = np.unique(Words(rows, shared.value).phrases(length)[1], return_counts=True)
+                # only the keys of all these texts are held together, not their words
+                keys, counts = np.unique(np.concatenate([
+                    Words(part, shared.value).phrases(length)[1] for part in row_chunks(rows)]), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"key": keys, "n": counts.astype(np.int64)})
 
     return _bit_table(docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))

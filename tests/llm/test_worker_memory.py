@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from kvtally.llm import byte_bpe, text_arrays
+from kvtally.llm import byte_bpe, collocations, text_arrays
 
 
 def _peak_mb(work) -> float:
@@ -33,3 +33,10 @@ def test_equal_parts_of_texts_are_merged_once():
     ids, sizes = found
     assert sizes.tolist() == [5, 0, 1] * 20_000
     assert ids.reshape(-1, 6).tolist() == [[256, 257, 32, 98, 97, 256]] * 20_000
+
+
+def test_words_of_phrases_take_little_room():
+    rows = pa.RecordBatch.from_pydict({"lang": ["en"], "text": ["some words. of a text " * 90_000]})
+    found = []
+    assert _peak_mb(lambda: found.append(collocations.Words(rows, []))) < 25
+    assert found[0].piece[:7].tolist() == [0, 0, 1, 1, 1, 1, 1]
