@@ -183,3 +183,33 @@ def test_memory_of_a_task_does_not_follow_the_dump(spark, scratch):
     assert sorted(tuple(r) for r in won.collect()) == [(4, k, max(v for v in range(50) if v % 7 == k)) for k in range(7)]
     last = won._jdf.queryExecution().sparkPlan().toString().splitlines()[0]
     assert "HashAggregate" in last
+
+
+def test_lines_of_one_statement_each_are_numbered_without_a_sort(spark):
+    inserts = [f"INSERT INTO ks.t1 (num_key, num_val) VALUES ({i}, {i});" for i in range(40)]
+    parsed = dump_src.parse_dump(_lines(spark, inserts), 8, tasks=3)
+    assert sorted((r.stmt, r.line_no, r.num_key) for r in parsed.collect()) == [(i, i + 1, i) for i in range(40)]
+    # The first part of the union takes these lines: nothing sorts them after they meet the chunk totals.
+    before_join, join, _ = parsed._jdf.queryExecution().sparkPlan().toString().partition("ShuffledHashJoin")
+    assert join and "Sort" not in before_join and "Window" not in before_join
+
+
+def test_statement_numbers_go_on_after_gaps_copies_and_open_statements(spark):
+    # Made up for the test: chunks of four lines; line 3 comes twice, line 6 is missing, line 8 leaves a statement open.
+    insert = "INSERT INTO ks.t1 (num_key, num_val) VALUES (%d, 1);"
+    numbered = [(n, insert % n) for n in (1, 2, 3, 3, 4, 5, 7)] + [
+        (8, "INSERT INTO ks.t1 (num_key, num_val)"), (9, "VALUES (8, 1);"), *((n, insert % n) for n in (10, 11, 12, 13))]
+    lines = spark.createDataFrame([("d.cql", *x) for x in numbered], "file_name string, line_no bigint, line string")
+    got = dump_src.parse_dump(lines, 4).collect()
+    assert sorted((r.stmt, r.line_no, r.num_key) for r in got) == [
+        (i, n, n) for i, n in enumerate((1, 2, 3, 3, 4, 5, 7, 8, 10, 11, 12, 13))]
+
+
+def test_statements_are_stored_by_status_and_the_session_keeps_its_settings(spark, scratch):
+    from kvtally.plans.jobs import parse_dump_staged
+
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    old = spark.conf.get(key)
+    stored = parse_dump_staged(_lines(spark, DUMP), scratch)
+    assert {r.status: r["count"] for r in stored.groupBy("status").count().collect()} == {"row": 6, "ddl": 2, "quarantine": 5}
+    assert spark.conf.get(key) == old
