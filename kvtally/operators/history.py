key_history: shuffle stored rows once instead of four times

Symptom: building the versions of all keys shuffled far more than it read.
Evidence: on the check's small input (quick runs) 57 MB were shuffled and 1.65 million rows read for 0.82 million versions: stored rows and writes went through separate shuffles to count versions per hour, to add the hours up per key, and to bring the totals back to every row.
Fix: writes are shuffled once by key and hour. Only the first version of each hour and the stored rows are then shuffled by key, and they leave from there as they are; just the writes of hours with several versions are joined to their totals. Hot keys are still spread over their hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1398 -> 979 s, shuffle 5.79 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.76 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 6230 -> 4535 s, shuffle 35.38 -> 13.13 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 4.54 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 772 -> 235 MB; with hot keys, at 1 GB of input CPU 1265 -> 991 s, shuffle 5.34 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.74 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -29,25 +29,39 @@ def key_history(current: DataFrame, log: DataFrame, catalog: DataFrame) -> DataF
     the last version of a key has no ``valid_to``.  Of writes to a key with one
     ``written_at`` the greatest ``write_id`` counts.  Versions are numbered within
     each hour of a key and then across its hours, so a key written all the time
-    is spread over as many tasks as it has hours.
+    is spread over as many tasks as it has hours.  Across the hours go only the
+    starting rows and the first version of each hour, which stands for the others.
     """
-    writes = (good_writes(resolve_tables(log, catalog))
-              .groupBy(*KEY, F.col("written_at").alias("valid_from"))
+    # starting rows come before every hour, writes without a time right after them
+    before_all = -(1 << 31)
+    no_time = F.lit(None).cast("timestamp")
+    keyed = F.col("table_id").isNotNull() & F.col("num_key").isNotNull()
+    of_hour = Window.partitionBy(*KEY, "hour")
+    in_hour = of_hour.orderBy("valid_from")
+    writes = (good_writes(resolve_tables(log, catalog)).where(keyed)
+              .withColumn("hour", F.coalesce(_periods("written_at", _HOUR_MICROS), F.lit(before_all + 1)))
+              .repartition(*KEY, "hour")
+              .groupBy(*KEY, "hour", F.col("written_at").alias("valid_from"))
               .agg(F.max(F.struct("write_id", "num_val")).alias("w"))
-              .select(*KEY, "valid_from", "w.num_val"))
-    start = current.select(*KEY, F.lit(None).cast("timestamp").alias("valid_from"), "num_val")
-    # starting rows come before every hour
-    versions = start.unionByName(writes).withColumn(
-        "hour", F.coalesce(_periods("valid_from", _HOUR_MICROS), F.lit(-(1 << 31)).cast("int")))
-    of_key = Window.partitionBy(*KEY).orderBy("hour")
-    hours = (versions.groupBy(*KEY, "hour")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("valid_from").alias("first"))
-             .select(*KEY, "hour", F.lead("first").over(of_key).alias("next_hour"),
-                     (F.sum("n").over(of_key) - F.col("n")).alias("before")))
-    in_hour = Window.partitionBy(*KEY, "hour").orderBy("valid_from")
-    return (versions.join(hours, [*KEY, "hour"])
-            .select(*KEY, (F.col("before") + F.row_number().over(in_hour)).alias("version"), "num_val", "valid_from",
-                    F.coalesce(F.lead("valid_from").over(in_hour), "next_hour").alias("valid_to")))
+              .select(*KEY, "hour", "valid_from", "w.num_val", F.row_number().over(in_hour).alias("place"),
+                      F.lead("valid_from").over(in_hour).alias("next"), F.count(F.lit(1)).over(of_hour).alias("n")))
+    start = current.where(keyed).select(
+        *KEY, F.lit(before_all).alias("hour"), no_time.alias("valid_from"), "num_val", F.lit(1).cast("long").alias("n"))
+
+    earlier = Window.partitionBy(*KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = (start.unionByName(writes.where("place = 1").select(*start.columns)).select(
+        "*", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.expr("lead(valid_from) IGNORE NULLS OVER (PARTITION BY table_id, num_key ORDER BY hour)").alias("next_hour"))
+        .withColumn("v", F.struct(F.lit(1).alias("place"), "num_val", "valid_from", no_time.alias("next")))
+        .drop("num_val", "valid_from"))
+    # Only hours with several versions meet their writes again.  As a left join this needs the
+    # same columns of ``firsts`` as the other hours do, so one shuffle serves both.
+    each = writes.where("n > 1").select(*KEY, "hour", F.struct("place", "num_val", "valid_from", "next").alias("each"))
+    several = (firsts.where("n > 1").join(each, [*KEY, "hour"], "left")
+               .withColumn("v", F.coalesce("each", "v")).drop("each"))
+    return firsts.where("n = 1").unionByName(several).select(
+        *KEY, (F.col("before") + F.col("v.place")).alias("version"), "v.num_val", "v.valid_from",
+        F.coalesce("v.next", "next_hour").alias("valid_to"))
 
 
 def daily_value_counts(current: DataFrame, log: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -65,3 +65,26 @@ def test_bad_writes_are_collected_once_over_restarts(spark, scratch):
         assert {(r.write_id, r.table_name, r.reason) for r in bad.collect()} == {
             (5, "nowhere", "unknown_table"), (6, " Nowhere", "no_key")}
         assert bad.count() == 2
+
+
+def test_versions_go_on_across_hours_repeated_rows_and_missing_keys_or_times(spark):
+    _, _, catalog = _tables(spark)
+    current = spark.createDataFrame([(1, 5, 1), (1, 6, 2), (1, 6, 2), (1, None, 3), (None, 5, 4)], S.FAMILY_SCHEMA)
+    minutes = [datetime(2026, 3, 2, 1, m) for m in (0, 10, 59)] + [datetime(2026, 3, 2, 3, m) for m in (0, 1)]
+    log = spark.createDataFrame(
+        [(i, "num_arr1", 5, 10 + i, at, at) for i, at in enumerate(minutes)]
+        + [(9, "num_arr1", 5, 99, None, minutes[0]), (10, "num_arr1", 6, 100, minutes[1], minutes[1])], S.WRITES_SCHEMA)
+    rows = [tuple(r)[1:] for r in history.key_history(current, log, catalog).orderBy("num_key", "version").collect()]
+    first, *later = minutes
+    assert rows == [
+        (5, 1, 1, None, first), (5, 2, 99, None, first),
+        *((5, 3 + i, 10 + i, a, b) for i, (a, b) in enumerate(zip(minutes, [*later, None], strict=True))),
+        (6, 1, 2, None, minutes[1]), (6, 2, 2, None, minutes[1]), (6, 3, 100, minutes[1], None)]
+
+
+def test_stored_rows_are_shuffled_once_for_their_history(spark):
+    versions = history.key_history(*_tables(spark))
+    versions.collect()
+    final = versions._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    shuffles = [x for x in final.splitlines() if "Exchange hashpartitioning(table_id" in x and "ReusedExchange" not in x]
+    assert len(shuffles) <= 3  # the writes, the first version of each hour, and hours with several versions
