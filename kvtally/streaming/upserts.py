stream_value_counts_per_table: find out which keys changed once per batch

Symptom: every batch read the stored tables and worked out its changed keys three times.
Evidence: on the check's small input (quick runs) the plans had 27 shuffles and 10 reads of the batch, with 43 MB shuffled: the changes, the old values to subtract and the new values to add each repeated the whole look-up.
Fix: a batch writes its changes together with the previous values, and the count deltas are made from the written rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1872 -> 985 s, shuffle 5.14 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 13.62 -> 6.17 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1007 -> 705 MB; at 6 GB of input CPU 8311 -> 4225 s, shuffle 31.36 -> 13.27 GB, spill 11.02 -> 5.69 GB, read 80.74 -> 36.78 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1629 -> 955 s, shuffle 4.26 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 13.56 -> 6.10 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 1007 -> 772 MB.

@@ -9,7 +9,8 @@ write_id)`` wins, so a late write never overwrites a newer one.
 Each batch appends, under the job's folder and tagged with the batch id:
 
 * ``quarantine``: the batch's bad writes;
-* ``changes``: the batch's winning write per touched key;
+* ``changes``: the batch's winning write per touched key, with the key's
+  previous value when value counts are tracked;
 * ``deltas`` (when value counts are tracked): for keys whose value changed,
   ``-1`` for the old value and ``+1`` for the new one, so counts follow
   overwrites.  Only this step looks at earlier state: the previous value of
@@ -18,7 +19,7 @@ Each batch appends, under the job's folder and tagged with the batch id:
 Progress is recorded in the stream's checkpoint, so a stopped job resumes at
 the first batch it did not commit.  A batch that ran but was not committed
 runs again with the same input and the same earlier batches, so it appends
-exactly the rows it appended before; readers drop such repeats (last-write-wins
+only rows that it appended before; readers drop such repeats (last-write-wins
 is a maximum, deltas carry their batch id and key), which makes the result
 exactly-once without deleting anything.
 
@@ -32,7 +33,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -199,15 +200,19 @@ def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, start: DataFram
     wins = (F.col("old").isNull() | (F.col("old.rank") == 0)
             | (F.struct("written_at", "write_id")
                > F.struct(F.col("old.written_at"), F.col("old.write_id"))))
-    changed = step.where(wins)
-    (changed.select("table_id", "num_key", "num_val", "written_at", "write_id", bid)
+    # Looking up the old values reads the stored tables, so they are written beside
+    # the new ones and the deltas are made from the written rows.
+    (step.where(wins)
+     .select("table_id", "num_key", "num_val", "written_at", "write_id", F.col("old").isNotNull().alias("had_old"),
+             F.col("old.num_val").alias("old_val"), bid)
      .write.mode("append").partitionBy("batch_id").parquet(paths.changes))
 
-    plus = changed.select("table_id", "num_key", "num_val", F.lit(1).cast("long").alias("delta"))
-    minus = changed.where(F.col("old").isNotNull()).select(
-        "table_id", "num_key", F.col("old.num_val").alias("num_val"),
-        F.lit(-1).cast("long").alias("delta"))
-    (plus.unionByName(minus).select("*", bid)
+    def delta(value: str, by: int) -> Column:
+        return F.struct(F.col(value).alias("num_val"), F.lit(by).cast("long").alias("delta"))
+
+    moves = F.array_compact(F.array(delta("num_val", 1), F.when(F.col("had_old"), delta("old_val", -1))))
+    (_read_or_empty(spark, paths.changes, f"{CHANGES_SCHEMA}, had_old BOOLEAN, old_val BIGINT")
+     .where(F.col("batch_id") == batch_id).select("table_id", "num_key", F.inline(moves), "batch_id")
      .write.mode("append").partitionBy("batch_id").parquet(paths.deltas))
 
 

@@ -86,6 +86,30 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert sorted(r.cnt for r in counts.collect()) == [1, 1, 1, 1]
 
 
+def test_a_batch_looks_up_old_values_once(spark, scratch):
+    start, catalog = _setup(spark, scratch)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    counted = spark.createDataFrame(start.rdd.mapPartitions(seen), start.schema)
+    paths = u.UpsertStreamPaths(f"{scratch}/once")
+    u.apply_batch(spark.createDataFrame(BATCHES[0], WRITES), 0, counted, catalog, paths)
+    assert read.value == start.count()
+    deltas = spark.read.parquet(paths.deltas).select("table_id", "num_key", "num_val", "delta")
+    assert as_multiset(deltas.collect()) == as_multiset([(1, 1, 10, 1), (1, 1, 4, -1), (0, 7, 3, 1), (0, 7, 1, -1)])
+
+
+def test_a_batch_without_good_writes_changes_no_counts(spark, scratch):
+    start, catalog = _setup(spark, scratch)
+    paths = u.UpsertStreamPaths(f"{scratch}/bad")
+    u.apply_batch(spark.createDataFrame(BATCHES[2][:1], WRITES), 0, start, catalog, paths)
+    assert as_multiset(u.value_counts_per_table(start, paths).collect()) == as_multiset([(0, 1, 1), (1, 4, 3)])
+
+
 def test_publish_steps_store_current_tables_and_counts(spark, scratch):
     from kvtally.sources.keyspace import Keyspace
 
